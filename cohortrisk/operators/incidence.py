@@ -9,9 +9,10 @@ Plan shape (one read of the event table for all arms):
 3. Join 1 and 2 on the id (NULL-safe). Each output row is a distinct
    (groups, id, arm, stratum), so a plain count per (groups, stratum, arm)
    is the number of distinct subjects: no second distinct is needed.
-4. Pair every comparison arm with its reference arm through two equi-joins
-   on the arm label (one for ``a``, one for ``b``) and sum them, which gives
-   zero-filled counts for strata seen in only one of the two arms.
+4. Route each incidence row to every comparison it takes part in, as the
+   comparison arm or as the reference arm, with one equi-join on the arm
+   label; one conditional sum per comparison and stratum then gives
+   zero-filled ``a`` and ``b``.
 
 Steps 3-4 work on tables of at most strata × arms rows per group; adaptive
 execution measures them at run time and broadcasts them when small.
@@ -93,16 +94,25 @@ def comparison_pairs(
     """Every comparison arm with its reference arm and both sizes.
 
     Rows only exist for groups whose reference arm has a subject. Output
-    (by..., ref_grp, comp_grp, N_comparison, N_ref). Comparison and reference
-    sizes meet in an equi-join on (by..., ref_grp).
+    (by..., ref_grp, comp_grp, N_comparison, N_ref).
+
+    With groups, comparison and reference sizes meet in an equi-join on
+    (by..., ref_grp). Without groups and with one reference label, the
+    reference size is a scalar subquery: the single-row side would
+    otherwise turn into a cross join once the label is constant-folded.
     """
     labelled = with_reference(sizes, reference, by)
-    refs = labelled.where(F.col("arm") == F.col("ref_grp")).select(
-        *by, "ref_grp", F.col("N").alias("N_ref")
-    )
     comps = labelled.where(F.col("arm") != F.col("ref_grp"))
     if comparison is not None:
         comps = comps.where(F.col("arm") == F.lit(comparison))
+    if not by:
+        n_ref = labelled.where(F.col("arm") == F.col("ref_grp")).select(F.max("N")).scalar()
+        return (
+            comps.withColumn("N_ref", n_ref)
+            .where(F.col("N_ref").isNotNull())
+            .select("ref_grp", F.col("arm").alias("comp_grp"), F.col("N").alias("N_comparison"), "N_ref")
+        )
+    refs = labelled.where(F.col("arm") == F.col("ref_grp")).select(*by, "ref_grp", F.col("N").alias("N_ref"))
     keys = [*by, "ref_grp"]
     cond = [comps[c].eqNullSafe(refs[c]) for c in keys]
     return comps.join(refs, cond).select(
@@ -114,6 +124,19 @@ def comparison_pairs(
     )
 
 
+def arm_roles(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each arm's role in each comparison: two rows per comparison pair.
+
+    One row keyed by the comparison arm (``_is_ref`` false) and one keyed by
+    the reference arm (``_is_ref`` true), so a single equi-join on the arm
+    label routes every incidence row to every comparison it takes part in.
+    """
+    cols = [*by, "comp_grp", "ref_grp", "N_comparison", "N_ref"]
+    return pairs.select(*cols, F.col("comp_grp").alias("_role_arm"), F.lit(False).alias("_is_ref")).unionByName(
+        pairs.select(*cols, F.col("ref_grp").alias("_role_arm"), F.lit(True).alias("_is_ref"))
+    )
+
+
 def contingency_from_incidence(
     incidence: DataFrame,
     pairs: DataFrame,
@@ -125,22 +148,27 @@ def contingency_from_incidence(
     ``incidence`` has (by..., within..., strata, arm, event); ``pairs`` comes
     from :func:`comparison_pairs` and is keyed by ``by`` (groups of subjects).
     ``within`` are further keys of the incidence only, such as a data cut.
+
+    The incidence is joined once to :func:`arm_roles` on (by..., arm) and
+    summed per comparison with one conditional aggregate, which zero-fills a
+    stratum seen in only one arm of a pair.
     """
-    keys = [*by]
-    a_cond = [incidence[c].eqNullSafe(pairs[c]) for c in keys] + [incidence["arm"] == pairs["comp_grp"]]
-    b_cond = [incidence[c].eqNullSafe(pairs[c]) for c in keys] + [incidence["arm"] == pairs["ref_grp"]]
-    out_keys = [*[incidence[c] for c in by], *[incidence[c] for c in within]]
-    common = [pairs["comp_grp"], pairs["ref_grp"], incidence["strata"], pairs["N_comparison"], pairs["N_ref"]]
-    a_side = incidence.join(pairs, a_cond).select(
-        *out_keys, *common, incidence["event"].alias("a"), F.lit(0).cast("long").alias("b")
-    )
-    b_side = incidence.join(pairs, b_cond).select(
-        *out_keys, *common, F.lit(0).cast("long").alias("a"), incidence["event"].alias("b")
+    roles = arm_roles(pairs, by)
+    cond = [incidence[c].eqNullSafe(roles[c]) for c in by] + [incidence["arm"] == roles["_role_arm"]]
+    joined = incidence.join(roles, cond).select(
+        *[incidence[c] for c in by],
+        *[incidence[c] for c in within],
+        roles["comp_grp"],
+        roles["ref_grp"],
+        incidence["strata"],
+        roles["N_comparison"],
+        roles["N_ref"],
+        F.when(~roles["_is_ref"], incidence["event"]).otherwise(F.lit(0)).alias("_a"),
+        F.when(roles["_is_ref"], incidence["event"]).otherwise(F.lit(0)).alias("_b"),
     )
     return (
-        a_side.unionByName(b_side)
-        .groupBy(*by, *within, "comp_grp", "ref_grp", "strata", "N_comparison", "N_ref")
-        .agg(F.sum("a").alias("eventN_comparison"), F.sum("b").alias("eventN_ref"))
+        joined.groupBy(*by, *within, "comp_grp", "ref_grp", "strata", "N_comparison", "N_ref")
+        .agg(F.sum("_a").cast("long").alias("eventN_comparison"), F.sum("_b").cast("long").alias("eventN_ref"))
         .select(
             *by,
             *within,
