@@ -61,13 +61,20 @@ def subject_incidence(
 ) -> DataFrame:
     """Distinct subjects with at least one event, per (by..., stratum, arm).
 
-    Only pairs with at least one subject appear. Output ``by...``, ``strata``,
-    ``arm``, ``event``.
+    Events join subjects on the id and, when the event table also carries
+    the arm column, on the arm: an event recorded under another arm than its
+    subject's then counts nowhere. Only pairs with at least one subject
+    appear. Output ``by...``, ``strata``, ``arm``, ``event``.
     """
     check_stratum(strata_col, id_col, arm_col)
     members = arm_members(subjects, id_col, arm_col, by)
-    pairs = subject_strata(events, strata_col, id_col, event_filter)
-    joined = members.join(pairs, members["_sid"].eqNullSafe(pairs["_eid"]))
+    carries_arm = arm_col in events.columns
+    pairs = subject_strata(events, strata_col, id_col, event_filter, [arm_col] if carries_arm else [])
+    cond = [members["_sid"].eqNullSafe(pairs["_eid"])]
+    if carries_arm:
+        pairs = pairs.withColumnRenamed(arm_col, "_earm")
+        cond = [members["_sid"].eqNullSafe(pairs["_eid"]), members["arm"].eqNullSafe(pairs["_earm"])]
+    joined = members.join(pairs, cond)
     return joined.groupBy(*by, "strata", "arm").agg(F.count(F.lit(1)).alias("event"))
 
 

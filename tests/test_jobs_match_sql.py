@@ -26,20 +26,55 @@ def job_for(name):
     return JOBS.get(name) or getattr(jobs, name)
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
+def duckdb_over(folder):
     con = duckdb.connect()
     for table in ("subjects", "adverse_events", "trial_arms"):
-        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{os.path.join(sf001, table)}.parquet')")
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{os.path.join(folder, table)}.parquet')")
     return con
 
 
-@pytest.mark.parametrize("name", sorted(QUERY_SQL))
-def test_job_matches_sql(spark, sf001, duck, name):
-    df = job_for(name)(spark, sf001)
+@pytest.fixture(scope="module")
+def duck(sf001):
+    return duckdb_over(sf001)
+
+
+@pytest.fixture(scope="module")
+def duck_odd(odd):
+    return duckdb_over(odd)
+
+
+def check(spark, folder, con, name):
+    df = job_for(name)(spark, folder)
     actual = [tuple(r) for r in df.collect()]
-    result = duck.execute(QUERY_SQL[name])
+    result = con.execute(QUERY_SQL[name])
     expected = result.fetchall()
     assert [c[0] for c in result.description] == df.columns
     problems = diff_rows(actual, expected)
     assert not problems, "\n".join(problems)
+
+
+@pytest.mark.parametrize("name", sorted(QUERY_SQL))
+def test_job_matches_sql(spark, sf001, duck, name):
+    check(spark, sf001, duck, name)
+
+
+# Tables with NULL keys, repeated rows and repeated keys.
+ODD_CASES = (
+    "arm_sizes",
+    "multi_arm_subjects",
+    "subject_event_join",
+    "compare_all_arms",
+    "compare_per_study",
+    "compare_by_sex_subgroup",
+    "compare_curated_events",
+    "upsert_adverse_events",
+    "unknown_subject_events",
+    "compare_by_data_cut",
+    "point_table_with_selection",
+    "risk_ratio_sparse",
+)
+
+
+@pytest.mark.parametrize("name", ODD_CASES)
+def test_job_matches_sql_on_odd_rows(spark, odd, duck_odd, name):
+    check(spark, odd, duck_odd, name)
