@@ -63,6 +63,11 @@ def normal_two_sided_tail(z: Column) -> tuple[Column, Column]:
     logp_fraction = (above * above / 2.0 + F.log(cf) - F.lit(_HALF_LN_2_OVER_PI)) / F.lit(_LN_10)
 
     in_series = x < F.lit(SWITCH_POINT)
-    p = F.when(in_series, p_series).otherwise(p_fraction)
-    logp = F.when(in_series, F.lit(0.0) - F.log10(p_series) + F.lit(0.0)).otherwise(logp_fraction)
+    null_double = F.lit(None).cast("double")
+    p = F.when(x.isNull(), null_double).when(in_series, p_series).otherwise(p_fraction)
+    logp = (
+        F.when(x.isNull(), null_double)
+        .when(in_series, F.lit(0.0) - F.log10(p_series) + F.lit(0.0))
+        .otherwise(logp_fraction)
+    )
     return p, logp
