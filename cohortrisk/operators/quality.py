@@ -5,20 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortrisk.operators.sizing import size_checked_broadcast
 from cohortrisk.sources.roles import col, require_columns
 
+# Largest set of unknown subject ids matched against the events by broadcast.
+UNKNOWN_ID_BROADCAST_ROWS = 1_000_000
+
 
 def unknown_subject_events(events: DataFrame, subjects: DataFrame, id_col: str = "USUBJID") -> DataFrame:
     """Event records whose subject id is in no subject row (NULL-safe match).
 
-    The subject ids are de-duplicated before the anti join, so the roster
-    side carries one row per id; a hot event id is split by adaptive skew
-    handling. Every event column and repeat is kept.
+    Two phases keep whole event rows from being shuffled: the distinct event
+    ids (partial aggregate map-side) are anti-joined with the distinct roster
+    ids, which moves ids only; the unknown ids, normally a small fraction,
+    are then broadcast (after a size check) and matched against the event
+    table in a semi join. Every event column and repeat is kept.
     """
     require_columns(events, [id_col], "event")
     require_columns(subjects, [id_col], "subject")
     known = subjects.select(col(id_col).alias("_known")).distinct()
-    return events.join(known, events[id_col].eqNullSafe(known["_known"]), "left_anti")
+    seen = events.select(col(id_col).alias("_unknown")).distinct()
+    unknown = seen.join(known, seen["_unknown"].eqNullSafe(known["_known"]), "left_anti")
+    unknown = size_checked_broadcast(unknown, UNKNOWN_ID_BROADCAST_ROWS)
+    return events.join(unknown, events[id_col].eqNullSafe(unknown["_unknown"]), "left_semi")
 
 
 def uncoded_events(

@@ -12,6 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortrisk.operators.sizing import size_checked_broadcast
 from cohortrisk.sources.roles import col, require_columns
 
 # Largest selection joined to an event table by broadcast; a larger one is
@@ -106,20 +107,6 @@ def _selection_frame(selection, name: str = "strata") -> DataFrame | list:
     return list(selection)
 
 
-def size_checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_SELECTION_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it holds at most ``max_rows`` rows.
-
-    The row count is measured on a reliable checkpoint of ``df`` (stored in
-    the session's checkpoint directory), so the broadcast side has a proven
-    size and the count does not recompute its lineage. Beyond the bound the
-    checkpointed table is returned unmarked and joined by a shuffle.
-    """
-    stored = df.checkpoint(eager=True)
-    if stored.count() <= max_rows:
-        return F.broadcast(stored)
-    return stored
-
-
 def rows_in_strata(table: DataFrame, selection, strata_col: str) -> DataFrame:
     """Rows of ``table`` whose ``strata_col`` equals a selected stratum.
 
@@ -133,7 +120,7 @@ def rows_in_strata(table: DataFrame, selection, strata_col: str) -> DataFrame:
         if not chosen:
             return table.where(F.lit(False))
         return table.where(col(strata_col).isin(chosen))
-    chosen = size_checked_broadcast(chosen)
+    chosen = size_checked_broadcast(chosen, BROADCAST_SELECTION_ROWS)
     return table.join(chosen, table[strata_col] == chosen["strata"], "left_semi")
 
 

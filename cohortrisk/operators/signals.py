@@ -78,14 +78,14 @@ def point_table(
     area from ``eventN_total`` over the whole table into 2..12, and the two
     threshold lines ``p_line = -log10(pcutoff)`` and ``e_line``.
 
-    The size range comes from two scalar subqueries (min and max of
-    ``eventN_total``), which Spark evaluates once and inlines as literals;
+    The size range comes from one scalar subquery (min and max of
+    ``eventN_total``), which Spark evaluates once and inlines as a literal;
     no row is gathered in one place.
     """
     lo_fill, up_fill, no_fill = fill
     classified = classify(stats, pcutoff, ecutoff)
-    lo = stats.select(F.min("eventN_total")).scalar()
-    hi = stats.select(F.max("eventN_total")).scalar()
+    bounds = stats.select(F.struct(F.min("eventN_total").alias("lo"), F.max("eventN_total").alias("hi"))).scalar()
+    lo, hi = bounds["lo"], bounds["hi"]
     span = hi - lo
     fraction = F.when(span > 0, (F.col("eventN_total") - lo) / F.when(span > 0, span)).otherwise(F.lit(0.5))
     low, high = SIZE_RANGE

@@ -33,6 +33,8 @@ HIGHLIGHTED_BODY_SYSTEMS = ("Neural and sensory conditions", "Dermal conditions"
 BRUSH = dict(xmin=1.3, xmax=5.0, ymin=3.0, ymax=1000.0, comp_grp=FOCUS_ARM)
 # Hover point on the focus arm's panel, display units per data unit, radius.
 HOVER = dict(x0=1.2, y0=1.5, x_scale=50.0, y_scale=10.0, radius=5.0, comp_grp=FOCUS_ARM)
+# Age at which the older subgroup of the age-band comparison starts.
+ELDERLY_AGE = 65
 # Stricter classification cutoffs of the review: p below 0.01, ratio 1.5.
 STRICT_PCUTOFF = 0.01
 STRICT_ECUTOFF = 1.5
@@ -180,6 +182,22 @@ def compare_by_sex_subgroup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def age_band(age_col: str = "AGE"):
+    """Age band of a subject: ``<65`` or ``>=65``; NULL when the age is unknown."""
+    age = F.col(age_col)
+    return (
+        F.when(age < F.lit(ELDERLY_AGE), F.lit(f"<{ELDERLY_AGE}"))
+        .when(age >= F.lit(ELDERLY_AGE), F.lit(f">={ELDERLY_AGE}"))
+    )
+
+
+def compare_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comparison within each age band; subjects of unknown age are left out."""
+    subjects, events = _tables(spark, data_dir)
+    banded = subjects.withColumn("AGEGR", age_band()).where(F.col("AGEGR").isNotNull())
+    return compare_arms(banded, events, REFERENCE_ARM, BODY_SYSTEM, roles=ROLES, by=["AGEGR"])
+
+
 def study_reference_arms(trial_arms: DataFrame) -> DataFrame:
     """Reference arm of each study that flags exactly one: (STUDYID, ref_grp)."""
     flagged = trial_arms.where(F.col("REFFL") == F.lit("Y")).select("STUDYID", "ARMCD", "ARM").distinct()

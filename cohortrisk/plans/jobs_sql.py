@@ -277,6 +277,10 @@ FROM inc WHERE arm IN ('Zelvatide 20 mg', 'Placebo') GROUP BY strata""",
     "compare_treatment_emergent": _from(comparison_sql(event_filter="TRTEMFL = 'Y'"), FULL),
     "compare_by_actual_arm": _from(comparison_sql(arm="ACTARM"), FULL),
     "compare_by_sex_subgroup": _from(comparison_sql(group="SEX"), f"SELECT grp AS SEX, {COMPARISON_COLUMNS}, tooltip FROM cmp"),
+    "compare_by_age_group": _from(
+        comparison_sql(group="CASE WHEN AGE < 65 THEN '<65' WHEN AGE >= 65 THEN '>=65' END"),
+        f"SELECT grp AS AGEGR, {COMPARISON_COLUMNS}, tooltip FROM cmp",
+    ),
     "compare_per_study": _from(
         comparison_sql(group="STUDYID", per_study=True), f"SELECT grp AS STUDYID, {COMPARISON_COLUMNS}, tooltip FROM cmp"
     ),
