@@ -22,6 +22,17 @@ def two_decimals(x: Column) -> Column:
     )
 
 
+def two_decimals_sql(name: str) -> str:
+    """SQL text of :func:`two_decimals` for the column ``name``."""
+    x = f"`{name}`"
+    return (
+        f"CASE WHEN {x} IS NULL OR isnan({x}) THEN 'NaN' "
+        f"WHEN {x} = CAST('Infinity' AS DOUBLE) THEN 'Inf' "
+        f"WHEN {x} = CAST('-Infinity' AS DOUBLE) THEN '-Inf' "
+        f"ELSE regexp_replace(format_number({x}, '0.##'), '^-0$', '0') END"
+    )
+
+
 def row_description(corrected: bool = False) -> Column:
     """Description of a comparison row in the comparison-table columns.
 
@@ -30,16 +41,15 @@ def row_description(corrected: bool = False) -> Column:
     always shown them. ``corrected=True`` names the actual measure (``stat``)
     and shows each arm's count over its arm size.
     """
-    label = F.col("stat") if corrected else F.lit("Risk Ratio")
-    ref_den = F.col("N_ref") if corrected else F.col("eventN_total")
-    comp_den = F.col("N_comparison") if corrected else F.col("eventN_total")
-    return F.concat(
-        F.lit("Group:  "), F.col("strata"), F.lit("<br/>"),
-        label, F.lit(": "), two_decimals(F.col("estimate")), F.lit("<br/>"),
-        F.lit("P Value: "), two_decimals(F.col("pvalue")), F.lit("<br/>"),
-        F.col("ref_grp").cast("string"), F.lit(": "),
-        F.col("eventN_ref").cast("string"), F.lit("/"), ref_den.cast("string"), F.lit("<br/>"),
-        F.col("comp_grp").cast("string"), F.lit(": "),
-        F.col("eventN_comparison").cast("string"), F.lit("/"), comp_den.cast("string"),
-        F.lit("<br/>"),
+    label = "stat" if corrected else "'Risk Ratio'"
+    ref_den = "N_ref" if corrected else "eventN_total"
+    comp_den = "N_comparison" if corrected else "eventN_total"
+    return F.expr(
+        "concat('Group:  ', strata, '<br/>', "
+        f"{label}, ': ', {two_decimals_sql('estimate')}, '<br/>', "
+        f"'P Value: ', {two_decimals_sql('pvalue')}, '<br/>', "
+        "CAST(ref_grp AS STRING), ': ', CAST(eventN_ref AS STRING), '/', "
+        f"CAST({ref_den} AS STRING), '<br/>', "
+        "CAST(comp_grp AS STRING), ': ', CAST(eventN_comparison AS STRING), '/', "
+        f"CAST({comp_den} AS STRING), '<br/>')"
     )

@@ -18,10 +18,10 @@ product, so no long overflow can occur.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortrisk.functions.normal import normal_two_sided_tail
+from cohortrisk.functions.normal import normal_two_sided_tail_sql
 
 RISK_RATIO = "Risk Ratio"
 RISK_DIFFERENCE = "Risk Difference"
@@ -52,8 +52,8 @@ def default_effect_cutoff(measure: str) -> float:
     return 0.0 if resolve_measure(measure) == RISK_DIFFERENCE else 1.0
 
 
-def _positive(x: Column) -> Column:
-    return F.when(x > 0, x)
+def _positive(x: str) -> str:
+    return f"CASE WHEN {x} > 0 THEN {x} END"
 
 
 def with_measure(
@@ -64,48 +64,45 @@ def with_measure(
     n1: str = "N_comparison",
     n0: str = "N_ref",
 ) -> DataFrame:
-    """Add ``estimate``, ``pvalue`` and ``logp`` (``-log10 pvalue``) to ``df``."""
+    """Add ``estimate``, ``pvalue`` and ``logp`` (``-log10 pvalue``) to ``df``.
+
+    The expressions are SQL text parsed once each; ``_z`` is projected on
+    its own so the optimizer keeps one copy of it under the p-value folds.
+    """
     measure = resolve_measure(measure)
-    da, db = F.col(a).cast("double"), F.col(b).cast("double")
-    dn1, dn0 = F.col(n1).cast("double"), F.col(n0).cast("double")
+    da, db = f"CAST(`{a}` AS DOUBLE)", f"CAST(`{b}` AS DOUBLE)"
+    dn1, dn0 = f"CAST(`{n1}` AS DOUBLE)", f"CAST(`{n0}` AS DOUBLE)"
 
     if measure == RISK_RATIO:
-        m = da + db
-        t = dn1 + dn0
-        numerator = da - m * dn1 / _positive(t)
-        variance = m * (t - m) * dn1 * dn0 / _positive(t * t * (t - 1.0))
+        m = f"({da} + {db})"
+        t = f"({dn1} + {dn0})"
+        numerator = f"{da} - {m} * {dn1} / {_positive(t)}"
+        variance = f"{m} * ({t} - {m}) * {dn1} * {dn0} / {_positive(f'{t} * {t} * ({t} - 1.0D)')}"
         estimate = (
-            F.when((db == 0) & (da > 0), F.lit(INFINITY))
-            .when(db == 0, F.lit(None).cast("double"))
-            .otherwise((da / _positive(dn1)) / (db / _positive(dn0)))
+            f"CASE WHEN {db} = 0 AND {da} > 0 THEN CAST('Infinity' AS DOUBLE) "
+            f"WHEN {db} = 0 THEN CAST(NULL AS DOUBLE) "
+            f"ELSE ({da} / {_positive(dn1)}) / ({db} / {_positive(dn0)}) END"
         )
     else:
-        estimate = da / _positive(dn1) - db / _positive(dn0)
+        estimate = f"{da} / {_positive(dn1)} - {db} / {_positive(dn0)}"
         numerator = estimate
-        variance = da * (dn1 - da) / _positive(dn1 * dn1 * dn1) + db * (dn0 - db) / _positive(
-            dn0 * dn0 * dn0
+        variance = (
+            f"{da} * ({dn1} - {da}) / {_positive(f'{dn1} * {dn1} * {dn1}')} + "
+            f"{db} * ({dn0} - {db}) / {_positive(f'{dn0} * {dn0} * {dn0}')}"
         )
 
     staged = df.withColumns(
-        {
-            "estimate": estimate,
-            "_numerator": numerator,
-            "_variance": variance,
-        }
-    ).withColumn("_z", F.col("_numerator") / F.sqrt(_positive(F.col("_variance"))))
-    p_tail, logp_tail = normal_two_sided_tail(F.col("_z"))
-    degenerate = F.col("_variance") <= 0
-    null_double = F.lit(None).cast("double")
+        {"estimate": F.expr(estimate), "_numerator": F.expr(numerator), "_variance": F.expr(variance)}
+    ).withColumn("_z", F.expr(f"_numerator / sqrt({_positive('_variance')})"))
+    p_tail, logp_tail = normal_two_sided_tail_sql("_z")
     pvalue = (
-        F.when(F.col("_variance") > 0, p_tail)
-        .when(degenerate & (F.col("_numerator") != 0), F.lit(0.0))
-        .otherwise(null_double)
+        f"CASE WHEN _variance > 0 THEN {p_tail} "
+        "WHEN _variance <= 0 AND _numerator != 0 THEN 0.0D ELSE CAST(NULL AS DOUBLE) END"
     )
     logp = (
-        F.when(F.col("_variance") > 0, logp_tail)
-        .when(degenerate & (F.col("_numerator") != 0), F.lit(INFINITY))
-        .otherwise(null_double)
+        f"CASE WHEN _variance > 0 THEN {logp_tail} "
+        "WHEN _variance <= 0 AND _numerator != 0 THEN CAST('Infinity' AS DOUBLE) ELSE CAST(NULL AS DOUBLE) END"
     )
-    return staged.withColumns({"pvalue": pvalue, "logp": logp}).drop(
+    return staged.withColumns({"pvalue": F.expr(pvalue), "logp": F.expr(logp)}).drop(
         "_numerator", "_variance", "_z"
     )

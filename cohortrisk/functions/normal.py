@@ -71,3 +71,28 @@ def normal_two_sided_tail(z: Column) -> tuple[Column, Column]:
         .otherwise(logp_fraction)
     )
     return p, logp
+
+
+def normal_two_sided_tail_sql(z: str) -> tuple[str, str]:
+    """SQL text of ``(p, logp)`` for a column named ``z``; same method as above.
+
+    One SQL expression is parsed in a single call, which builds large plans
+    much faster than composing the same expression column by column.
+    """
+    x = f"abs(`{z}`)"
+    below = f"least({x}, {SWITCH_POINT}D)"
+    above = f"greatest({x}, {SWITCH_POINT}D)"
+    series = (
+        f"aggregate(sequence({SERIES_TERMS}, 1, -1), 1.0D, "
+        f"(t, k) -> 1.0D + {below} * {below} * t / (k * 2.0D + 1.0D))"
+    )
+    fraction = f"aggregate(sequence({FRACTION_TERMS}, 1, -1), {above}, (t, k) -> {above} + k / t)"
+    p_series = f"(1.0D - {_SQRT_2_OVER_PI!r}D * exp(-({below} * {below}) / 2.0D) * {below} * {series})"
+    p_fraction = f"({_SQRT_2_OVER_PI!r}D * exp(-({above} * {above}) / 2.0D) / {fraction})"
+    logp_fraction = f"(({above} * {above} / 2.0D + ln({fraction}) - {_HALF_LN_2_OVER_PI!r}D) / {_LN_10!r}D)"
+    p = f"CASE WHEN {x} IS NULL THEN CAST(NULL AS DOUBLE) WHEN {x} < {SWITCH_POINT}D THEN {p_series} ELSE {p_fraction} END"
+    logp = (
+        f"CASE WHEN {x} IS NULL THEN CAST(NULL AS DOUBLE) "
+        f"WHEN {x} < {SWITCH_POINT}D THEN 0.0D - log10({p_series}) + 0.0D ELSE {logp_fraction} END"
+    )
+    return p, logp
