@@ -107,12 +107,17 @@ def _selection_frame(selection, name: str = "strata") -> DataFrame | list:
     return list(selection)
 
 
-def rows_in_strata(table: DataFrame, selection, strata_col: str) -> DataFrame:
+def rows_in_strata(table: DataFrame, selection, strata_col: str, large: bool = True) -> DataFrame:
     """Rows of ``table`` whose ``strata_col`` equals a selected stratum.
 
     ``selection`` is a list of strata (pushed to the scan as an ``IN``
     filter) or a DataFrame whose first column holds strata (a semi join).
     Rows keep every column and repeats; a NULL stratum never matches.
+
+    When ``table`` is large (a raw event table), a selection DataFrame is
+    materialised and broadcast below a row bound, so the table is never
+    shuffled on the stratum, whose hottest value may hold a third of all
+    rows. A small ``table`` is semi-joined directly.
     """
     require_columns(table, [strata_col], "listed")
     chosen = _selection_frame(selection)
@@ -120,18 +125,19 @@ def rows_in_strata(table: DataFrame, selection, strata_col: str) -> DataFrame:
         if not chosen:
             return table.where(F.lit(False))
         return table.where(col(strata_col).isin(chosen))
-    chosen = size_checked_broadcast(chosen, BROADCAST_SELECTION_ROWS)
+    if large:
+        chosen = size_checked_broadcast(chosen, BROADCAST_SELECTION_ROWS)
     return table.join(chosen, table[strata_col] == chosen["strata"], "left_semi")
 
 
 def event_listing(events: DataFrame, selection, strata_col: str = "AEBODSYS") -> DataFrame:
     """Every raw event record in the selected strata, all columns, repeats kept."""
-    return rows_in_strata(events, selection, strata_col)
+    return rows_in_strata(events, selection, strata_col, large=True)
 
 
 def comparison_listing(stats: DataFrame, selection) -> DataFrame:
     """Comparison rows of every arm in the selected strata, without descriptions."""
-    listed = rows_in_strata(stats, selection, "strata")
+    listed = rows_in_strata(stats, selection, "strata", large=False)
     return listed.drop("tooltip") if "tooltip" in listed.columns else listed
 
 

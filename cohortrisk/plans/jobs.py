@@ -18,6 +18,8 @@ from cohortrisk.operators.incidence import contingency_table, incidence_pivot, s
 from cohortrisk.plans import timeline
 from cohortrisk.plans.compare import COMPARISON_COLUMNS, approx_compare_arms, compare_arms, frequency_rank
 from cohortrisk.sources.roles import StudyRoles, mapped_events, require_columns
+from cohortrisk.sources.schemas import ADVERSE_EVENTS_SCHEMA
+from cohortrisk.sources.sinks import stage_table
 from cohortrisk.sources.tables import read_adverse_events, read_subjects, read_trial_arms
 
 # Reference arm every treatment is compared with.
@@ -217,9 +219,14 @@ def compare_per_study(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_curated_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Comparison over the curated events, each record in its latest version."""
+    """Comparison over the curated events, each record in its latest version.
+
+    The curated table is written to the shared folder and read back, as a
+    maintained curated table would be, before it is compared.
+    """
     subjects, events = _tables(spark, data_dir)
-    return compare_arms(subjects, curation.latest_versions(events), REFERENCE_ARM, BODY_SYSTEM, roles=ROLES)
+    curated = stage_table(curation.latest_versions(events), "curated_events", ADVERSE_EVENTS_SCHEMA)
+    return compare_arms(subjects, curated, REFERENCE_ARM, BODY_SYSTEM, roles=ROLES)
 
 
 def upsert_adverse_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ the executors as Parquet part files; nothing passes through the driver.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -30,3 +32,17 @@ def shared_dir(spark: SparkSession) -> str:
             "spark.sparkContext.setCheckpointDir() with a path every executor can reach"
         )
     return found.rstrip("/")
+
+
+def stage_table(df: DataFrame, name: str, schema=None) -> DataFrame:
+    """Write ``df`` to a fresh folder under the shared folder and read it back.
+
+    The returned DataFrame reads the written table, so later plans start
+    from it instead of recomputing its lineage, and a lost executor costs a
+    re-read rather than a recomputation.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/tables/{name}-{uuid.uuid4().hex}"
+    write_table(df, path)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path)
