@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cohortrisk.operators.sizing import size_checked_broadcast
 from cohortrisk.sources.roles import col, require_columns
@@ -37,7 +36,3 @@ def uncoded_events(
     require_columns(events, [term_col, body_system_col], "event")
     return events.where(col(term_col).isNull() | col(body_system_col).isNull())
 
-
-def null_count(df: DataFrame, column: str):
-    """Number of rows of ``df`` where ``column`` is NULL, as a column."""
-    return F.count(F.when(col(column).isNull(), F.lit(1)))

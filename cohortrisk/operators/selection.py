@@ -7,7 +7,6 @@ every arm, or the raw event records, of the selected strata.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

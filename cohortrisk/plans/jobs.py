@@ -35,6 +35,9 @@ HIGHLIGHTED_BODY_SYSTEMS = ("Neural and sensory conditions", "Dermal conditions"
 BRUSH = dict(xmin=1.3, xmax=5.0, ymin=3.0, ymax=1000.0, comp_grp=FOCUS_ARM)
 # Hover point on the focus arm's panel, display units per data unit, radius.
 HOVER = dict(x0=1.2, y0=1.5, x_scale=50.0, y_scale=10.0, radius=5.0, comp_grp=FOCUS_ARM)
+# Causality assessments that count an event as related to treatment (a
+# reasonable possibility of a causal relationship).
+RELATED_ASSESSMENTS = ("POSSIBLE", "PROBABLE")
 # Age at which the older subgroup of the age-band comparison starts.
 ELDERLY_AGE = 65
 # Stricter classification cutoffs of the review: p below 0.01, ratio 1.5.
@@ -169,6 +172,11 @@ def compare_treatment_emergent(spark: SparkSession, data_dir: str) -> DataFrame:
     return _all_arms(spark, data_dir, event_filter=F.col("TRTEMFL") == F.lit("Y"))
 
 
+def compare_related_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comparison counting only events assessed as related to treatment."""
+    return _all_arms(spark, data_dir, event_filter=F.col("AEREL").isin(*RELATED_ASSESSMENTS))
+
+
 def compare_by_actual_arm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comparison grouping subjects by the treatment they actually received."""
     subjects, events = _tables(spark, data_dir)

@@ -275,6 +275,7 @@ FROM inc WHERE arm IN ('Zelvatide 20 mg', 'Placebo') GROUP BY strata""",
     "compare_by_custom_stratum": _from(comparison_sql(strata="AESEV"), FULL),
     "compare_serious_events": _from(comparison_sql(event_filter="AESER = 'Y'"), FULL),
     "compare_treatment_emergent": _from(comparison_sql(event_filter="TRTEMFL = 'Y'"), FULL),
+    "compare_related_events": _from(comparison_sql(event_filter="AEREL IN ('POSSIBLE', 'PROBABLE')"), FULL),
     "compare_by_actual_arm": _from(comparison_sql(arm="ACTARM"), FULL),
     "compare_by_sex_subgroup": _from(comparison_sql(group="SEX"), f"SELECT grp AS SEX, {COMPARISON_COLUMNS}, tooltip FROM cmp"),
     "compare_by_age_group": _from(
