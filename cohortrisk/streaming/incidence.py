@@ -70,15 +70,29 @@ def streaming_incidence(
     return joined.groupBy("strata", "arm").agg(F.count(F.lit(1)).alias("event"))
 
 
-def _run(incidence: DataFrame, on_batch, checkpoint: str, name: str) -> None:
-    query = (
-        incidence.writeStream.queryName(f"{name}_{uuid.uuid4().hex[:8]}")
-        .outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(on_batch)
-        .trigger(availableNow=True)
-        .start()
-    )
+def _run(incidence: DataFrame, on_batch, checkpoint: str, name: str, state_partitions: int | None) -> None:
+    """Start the query, process what is available, and wait for it to stop.
+
+    The number of state partitions is fixed when a query first starts and is
+    kept by its checkpoint afterwards; ``state_partitions`` applies to that
+    first start only and leaves the session's own setting as it was.
+    """
+    spark = incidence.sparkSession
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    if state_partitions:
+        spark.conf.set(key, str(state_partitions))
+    try:
+        query = (
+            incidence.writeStream.queryName(f"{name}_{uuid.uuid4().hex[:8]}")
+            .outputMode("complete")
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(on_batch)
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        spark.conf.set(key, previous)
     query.awaitTermination()
 
 
@@ -91,19 +105,21 @@ def maintain_incidence(
     strata_col: str = "AEBODSYS",
     roles: StudyRoles = StudyRoles(),
     max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> None:
     """Process every delivery now under ``events_path`` and keep the incidence
     table at ``result_path`` current; returns when all of them are counted.
 
     Run it again (same ``checkpoint``) after new deliveries land, or after a
-    stop, to bring the table up to date.
+    stop, to bring the table up to date. ``state_partitions`` sets how many
+    partitions hold the streaming state when the query first starts.
     """
     incidence = streaming_incidence(event_stream(spark, events_path, max_files_per_trigger), subjects, strata_col, roles)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.select("strata", "arm", "event").write.mode("overwrite").parquet(result_path)
 
-    _run(incidence, write, checkpoint, "subject_incidence")
+    _run(incidence, write, checkpoint, "subject_incidence", state_partitions)
 
 
 def maintain_comparison(
@@ -117,6 +133,7 @@ def maintain_comparison(
     measure: str = RISK_RATIO,
     roles: StudyRoles = StudyRoles(),
     max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> None:
     """Keep the all-arms comparison table at ``result_path`` current.
 
@@ -131,7 +148,7 @@ def maintain_comparison(
         counts = contingency_from_incidence(batch, pairs)
         finish_comparison(counts, measure, ordered=False).write.mode("overwrite").parquet(result_path)
 
-    _run(incidence, write, checkpoint, "compare_all_arms")
+    _run(incidence, write, checkpoint, "compare_all_arms", state_partitions)
 
 
 def stream_folder(spark: SparkSession, name: str) -> str:

@@ -4,6 +4,9 @@ Each job streams the folder's adverse event table against its static subject
 table until every record has arrived, keeping its result table current after
 each micro-batch, and returns the final result table. State, progress and the
 result live in a fresh folder under the session's shared checkpoint folder.
+The streaming state is spread over one partition per task slot of the
+cluster (``defaultParallelism``), so each slot holds an equal share of the
+(subject, stratum) pairs seen so far.
 """
 
 from __future__ import annotations
@@ -27,6 +30,7 @@ def streaming_subject_incidence(spark: SparkSession, data_dir: str) -> DataFrame
         f"{run}/result",
         f"{run}/checkpoint",
         BODY_SYSTEM,
+        state_partitions=spark.sparkContext.defaultParallelism,
     )
     return spark.read.parquet(f"{run}/result")
 
@@ -42,5 +46,6 @@ def streaming_compare_all_arms(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{run}/checkpoint",
         REFERENCE_ARM,
         BODY_SYSTEM,
+        state_partitions=spark.sparkContext.defaultParallelism,
     )
     return spark.read.parquet(f"{run}/result")
