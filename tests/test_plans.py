@@ -45,3 +45,20 @@ def test_windows_are_partitioned(spark, sf0001):
         for line in plan.splitlines():
             if re.search(r"\bWindow \[", line):
                 assert "comp_grp" in line.split("],")[-2] if "]," in line else True
+
+
+def test_listing_beyond_the_broadcast_bound(spark, sf0001, monkeypatch):
+    from cohortrisk.operators import quality, selection
+    from cohortrisk.sources.tables import read_adverse_events, read_subjects
+
+    events = read_adverse_events(spark, sf0001)
+    chosen = spark.createDataFrame([("Dermal conditions",), ("Eye conditions",)], "strata string")
+    small = selection.event_listing(events, chosen).collect()
+    unknown = quality.unknown_subject_events(events, read_subjects(spark, sf0001)).collect()
+    monkeypatch.setattr(selection, "BROADCAST_SELECTION_ROWS", 0)
+    monkeypatch.setattr(quality, "UNKNOWN_ID_BROADCAST_ROWS", 0)
+    big = selection.event_listing(events, chosen)
+    assert "BroadcastExchange" not in physical(big)
+    assert sorted(map(str, big.collect())) == sorted(map(str, small))
+    again = quality.unknown_subject_events(events, read_subjects(spark, sf0001)).collect()
+    assert sorted(map(str, again)) == sorted(map(str, unknown))
