@@ -104,6 +104,13 @@ def compare_arms(
     check_stratum(strata_col, roles.id_col, roles.arm_col)
     require_columns(subjects, [roles.id_col, roles.arm_col, *by], "subject")
     require_columns(events, [roles.id_col, strata_col], "event")
+    # Group columns travel under internal names, so names holding dots or
+    # spaces are never read as nested fields.
+    inner = [f"_by{i}" for i in range(len(by))]
+    if by:
+        subjects = subjects.withColumnsRenamed(dict(zip(by, inner)))
+        if not isinstance(reference, str):
+            reference = reference.withColumnsRenamed(dict(zip(by, inner)))
     counts = contingency_table(
         subjects,
         events,
@@ -111,11 +118,20 @@ def compare_arms(
         strata_col=strata_col,
         id_col=roles.id_col,
         arm_col=roles.arm_col,
-        by=by,
+        by=inner,
         comparison=comparison,
         event_filter=event_filter,
     )
-    return finish_comparison(counts, measure, by, corrected, describe, ordered)
+    table = finish_comparison(counts, measure, inner, corrected, describe, ordered=False)
+    if by:
+        table = table.select(*[F.col(i).alias(c) for i, c in zip(inner, by)], *table.columns[len(by):])
+    if ordered:
+        table = table.orderBy(*[F.col(i) for i in _quoted(by)], "comp_grp", F.desc("eventN_total"), "strata")
+    return table
+
+
+def _quoted(names: Sequence[str]) -> list[str]:
+    return ["`" + n.replace("`", "``") + "`" for n in names]
 
 
 def frequency_rank(stats: DataFrame) -> DataFrame:

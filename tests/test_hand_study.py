@@ -1,4 +1,7 @@
-"""Every operator on the hand-sized study, and its edge-case variants."""
+"""Every operator on the hand-sized study, and its edge-case variants.
+
+The variants add made-up subject and event rows to the study.
+"""
 
 from __future__ import annotations
 
@@ -217,3 +220,11 @@ def test_repeating_rows_changes_nothing(tables, rr):
     subjects, events = tables
     again = compare_arms(subjects.unionByName(subjects), events.unionByName(events).repartition(5), reference="Control")
     assert [tuple(r) for r in again.collect()] == [tuple(r) for r in rr.collect()]
+
+
+def test_group_columns_with_dots_and_spaces(tables, rr):
+    subjects, events = tables
+    grouped = subjects.withColumn("site.group one", F.lit("all"))
+    got = compare_arms(grouped, events, reference="Control", by=["site.group one"])
+    assert got.columns[0] == "site.group one"
+    assert [tuple(r)[1:] for r in got.collect()] == [tuple(r) for r in rr.collect()]
