@@ -18,13 +18,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortrisk.functions.formatting import row_description
 from cohortrisk.functions.measures import resolve_measure, with_measure
-from cohortrisk.operators.incidence import contingency_table
-from cohortrisk.sources.roles import StudyRoles, check_stratum, require_columns
+from cohortrisk.operators.approximate import approx_arm_sizes, approx_subject_incidence
+from cohortrisk.operators.incidence import comparison_pairs, contingency_from_incidence, contingency_table
+from cohortrisk.sources.roles import StudyRoles, check_stratum, col, require_columns
 
 # Columns of a comparison table, in order.
 COMPARISON_COLUMNS = (
@@ -140,8 +141,6 @@ def frequency_rank(stats: DataFrame) -> DataFrame:
     Ties go to the smaller stratum. The window is partitioned by arm, so it
     never gathers the whole table into one task.
     """
-    from pyspark.sql import Window
-
     w = Window.partitionBy("comp_grp").orderBy(F.desc("eventN_total"), F.asc("strata"))
     return stats.select("comp_grp", "strata", "eventN_total", F.row_number().over(w).alias("rank"))
 
@@ -161,16 +160,13 @@ def approx_compare_arms(
     the exact plan. Use it when exact de-duplication of a very large event
     table is too costly and a ~1% count error is acceptable for screening.
     """
-    from cohortrisk.operators.approximate import approx_arm_sizes, approx_subject_incidence
-    from cohortrisk.operators.incidence import comparison_pairs, contingency_from_incidence
-
     measure = resolve_measure(measure)
     strata_col = strata_col or roles.body_system_col
     incidence = approx_subject_incidence(subjects, events, strata_col, roles.id_col, roles.arm_col).select(
         "strata", "arm", F.round("subjects_est").cast("long").alias("event")
     )
     sizes = approx_arm_sizes(subjects, roles.id_col, roles.arm_col).select(
-        F.col(roles.arm_col).alias("arm"), F.round("N_est").cast("long").alias("N")
+        col(roles.arm_col).alias("arm"), F.round("N_est").cast("long").alias("N")
     )
     counts = contingency_from_incidence(incidence, comparison_pairs(sizes, reference))
     return finish_comparison(counts, measure)
