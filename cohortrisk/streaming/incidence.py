@@ -45,7 +45,11 @@ def as_glob(path: str) -> str:
 
 
 def event_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Adverse event deliveries under ``path`` as a stream with the declared schema."""
+    """Adverse event deliveries under ``path`` as a stream with the declared schema.
+
+    Files are taken oldest first, which is load order when each delivery
+    lands as its own file; ``max_files_per_trigger`` bounds a micro-batch.
+    """
     reader = spark.readStream.schema(ADVERSE_EVENTS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
