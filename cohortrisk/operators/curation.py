@@ -26,11 +26,12 @@ def latest_versions(
 ) -> DataFrame:
     """Rows carrying their key's greatest ``version_col``, exact repeats once.
 
-    Plan: de-duplicate whole rows (partial aggregate map-side, hashed on all
-    columns), take the latest version per key (partial aggregate), and keep
-    rows matching it with a semi join on key and version. No step gathers a
-    key's rows in one task before they are reduced, so a hot key (say, a
-    NULL subject id) stays cheap; keys match NULL-safely.
+    Plan: de-duplicate whole rows first (partial aggregate map-side, hashed
+    on all columns), so a large group of exact copies collapses before any
+    shuffle; take the latest version per key from the de-duplicated rows
+    (partial aggregate); join it back on the key and keep the rows carrying
+    it. Keys match NULL-safely; a hot key in the join is split by adaptive
+    skew handling.
     """
     key = list(key)
     require_columns(events, [*key, version_col], "event")
@@ -38,10 +39,15 @@ def latest_versions(
     latest = rows.groupBy(*[col(k).alias(f"_k{i}") for i, k in enumerate(key)]).agg(
         F.max(col(version_col)).alias("_latest")
     )
-    cond = [rows[k].eqNullSafe(latest[f"_k{i}"]) for i, k in enumerate(key)] + [
-        rows[version_col] == latest["_latest"]
-    ]
-    return rows.join(latest, cond, "left_semi")
+    cond = [rows[k].eqNullSafe(latest[f"_k{i}"]) for i, k in enumerate(key)]
+    # An inner join and a filter, not a semi join: Spark would push a semi
+    # join below the de-duplication, and copies would then be shuffled to
+    # the join before they collapse.
+    return (
+        rows.join(latest, cond, "inner")
+        .where(rows[version_col] == latest["_latest"])
+        .select(*[rows[c] for c in rows.columns])
+    )
 
 
 def merge_delivery(
