@@ -66,3 +66,15 @@ def test_comparison_stream_equals_batch(spark, sf0001, deliveries, tmp_path):
     expected = compare_arms(subjects, read_adverse_events(spark, sf0001)).collect()
     got = spark.read.parquet(result).select(*compare_arms(subjects, read_adverse_events(spark, sf0001)).columns)
     assert not diff_rows(got.collect(), expected)
+
+
+def test_redelivered_file_counts_nobody_twice(spark, sf0001, deliveries, tmp_path):
+    root, paths = deliveries
+    subjects = read_subjects(spark, sf0001)
+    result, checkpoint = str(tmp_path / "result"), str(tmp_path / "checkpoint")
+    landing = staged(root, paths, N_DELIVERIES, tmp_path)
+    maintain_incidence(spark, landing, subjects, result, checkpoint)
+    before = spark.read.parquet(result).collect()
+    (tmp_path / "landing" / "again-000.parquet").write_bytes(paths[0].read_bytes())
+    maintain_incidence(spark, landing, subjects, result, checkpoint)
+    assert not diff_rows(spark.read.parquet(result).collect(), before)
