@@ -103,31 +103,28 @@ def comparison_pairs(
     Rows only exist for groups whose reference arm has a subject. Output
     (by..., ref_grp, comp_grp, N_comparison, N_ref).
 
-    With groups, comparison and reference sizes meet in an equi-join on
-    (by..., ref_grp). Without groups and with one reference label, the
-    reference size is a scalar subquery: the single-row side would
-    otherwise turn into a cross join once the label is constant-folded.
+    One aggregate per group over the arm sizes (one row per arm label)
+    yields the reference size and the list of comparison arms, which is
+    exploded back into rows: the sizes are computed once, and no join or
+    cross join is needed to pair every arm with its group's reference.
     """
     labelled = with_reference(sizes, reference, by)
-    comps = labelled.where(F.col("arm") != F.col("ref_grp"))
-    if comparison is not None:
-        comps = comps.where(F.col("arm") == F.lit(comparison))
-    if not by:
-        n_ref = labelled.where(F.col("arm") == F.col("ref_grp")).select(F.max("N")).scalar()
-        return (
-            comps.withColumn("N_ref", n_ref)
-            .where(F.col("N_ref").isNotNull())
-            .select("ref_grp", F.col("arm").alias("comp_grp"), F.col("N").alias("N_comparison"), "N_ref")
+    is_ref = F.col("arm") == F.col("ref_grp")
+    compared = ~is_ref if comparison is None else (~is_ref & (F.col("arm") == F.lit(comparison)))
+    per_group = labelled.groupBy(*by, "ref_grp").agg(
+        F.max(F.when(is_ref, F.col("N"))).alias("N_ref"),
+        F.collect_list(F.when(compared, F.struct(F.col("arm").alias("arm"), F.col("N").alias("N")))).alias("_arms"),
+    )
+    return (
+        per_group.where(F.col("N_ref").isNotNull())
+        .select(*by, "ref_grp", "N_ref", F.explode("_arms").alias("_arm"))
+        .select(
+            *by,
+            "ref_grp",
+            F.col("_arm.arm").alias("comp_grp"),
+            F.col("_arm.N").alias("N_comparison"),
+            "N_ref",
         )
-    refs = labelled.where(F.col("arm") == F.col("ref_grp")).select(*by, "ref_grp", F.col("N").alias("N_ref"))
-    keys = [*by, "ref_grp"]
-    cond = [comps[c].eqNullSafe(refs[c]) for c in keys]
-    return comps.join(refs, cond).select(
-        *[comps[c] for c in by],
-        comps["ref_grp"],
-        comps["arm"].alias("comp_grp"),
-        comps["N"].alias("N_comparison"),
-        refs["N_ref"],
     )
 
 
