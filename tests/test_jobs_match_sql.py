@@ -59,20 +59,7 @@ def test_job_matches_sql(spark, sf001, duck, name):
 
 
 # Tables with NULL keys, repeated rows and repeated keys.
-ODD_CASES = (
-    "arm_sizes",
-    "multi_arm_subjects",
-    "subject_event_join",
-    "compare_all_arms",
-    "compare_per_study",
-    "compare_by_sex_subgroup",
-    "compare_curated_events",
-    "upsert_adverse_events",
-    "unknown_subject_events",
-    "compare_by_data_cut",
-    "point_table_with_selection",
-    "risk_ratio_sparse",
-)
+ODD_CASES = sorted(QUERY_SQL)
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
