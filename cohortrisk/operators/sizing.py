@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortrisk.sources.sinks import ensure_checkpoint_dir
+
 
 def size_checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """``df`` marked for broadcast when it holds at most ``max_rows`` rows.
@@ -14,6 +16,7 @@ def size_checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     size and the count does not recompute its lineage. Beyond the bound the
     checkpointed table is returned unmarked and joined by a shuffle.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     stored = df.checkpoint(eager=True)
     if stored.count() <= max_rows:
         return F.broadcast(stored)

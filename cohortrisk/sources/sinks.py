@@ -34,6 +34,16 @@ def shared_dir(spark: SparkSession) -> str:
     return found.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Give the SparkContext the session's checkpoint folder if it lacks one.
+
+    ``DataFrame.checkpoint`` uses the SparkContext's folder; a folder named
+    only in the session's ``spark.checkpoint.dir`` setting is adopted here.
+    """
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+
+
 def stage_table(df: DataFrame, name: str, schema=None) -> DataFrame:
     """Write ``df`` to a fresh folder under the shared folder and read it back.
 
