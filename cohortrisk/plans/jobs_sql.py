@@ -270,6 +270,7 @@ FROM inc WHERE arm IN ('Zelvatide 20 mg', 'Placebo') GROUP BY strata""",
     "compare_all_arms_risk_difference": _from(ALL_ARMS_RD, FULL),
     "compare_two_arms": _from(comparison_sql(comparison="Zelvatide 20 mg"), FULL),
     "compare_two_arms_risk_difference": _from(comparison_sql(measure="RD", comparison="Zelvatide 20 mg"), FULL),
+    "compare_by_body_system": _from(ALL_ARMS_RR, FULL),
     "compare_by_preferred_term": _from(ALL_ARMS_BY_TERM_RR, FULL),
     "compare_by_term_risk_difference": _from(ALL_ARMS_BY_TERM_RD, FULL),
     "compare_by_custom_stratum": _from(comparison_sql(strata="AESEV"), FULL),
