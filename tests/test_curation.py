@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
 from cohortrisk.operators.curation import latest_versions, merge_delivery
 
 SCHEMA = "USUBJID string, AESEQ long, AEBODSYS string, AESEV string, LOADTS timestamp"
@@ -63,3 +66,27 @@ def test_earlier_delivery_never_replaces_later(spark):
     curated = latest_versions(frame(spark, SECOND))
     merged = merge_delivery(curated, frame(spark, [("S1", 1, "Skin", "MILD", T1)]))
     assert ("S1", 1, "Skin", "MILD", T1) not in rows(merged)
+
+
+# Made-up records: few keys and load times, so ties, copies and NULL ids occur.
+RECORDS = st.tuples(
+    st.sampled_from(["S1", "S2", None]),
+    st.integers(1, 2),
+    st.sampled_from(["Skin", "Gut", None]),
+    st.sampled_from(["MILD", "SEVERE"]),
+    st.sampled_from([T1, T2, T3]),
+)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(first=st.lists(RECORDS, max_size=8), second=st.lists(RECORDS, max_size=8))
+def test_merge_matches_brute_force(spark, first, second):
+    everything = first + second
+    latest = {}
+    for row in everything:
+        key = (row[0], row[1])
+        latest[key] = max(latest.get(key, row[4]), row[4])
+    expected = {row for row in everything if row[4] == latest[(row[0], row[1])]}
+    merged = merge_delivery(latest_versions(frame(spark, first)), frame(spark, second))
+    reverse = merge_delivery(latest_versions(frame(spark, second)), frame(spark, first))
+    assert rows(merged) == rows(reverse) == expected
