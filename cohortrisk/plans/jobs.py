@@ -38,6 +38,8 @@ HOVER = dict(x0=1.2, y0=1.5, x_scale=50.0, y_scale=10.0, radius=5.0, comp_grp=FO
 # Causality assessments that count an event as related to treatment (a
 # reasonable possibility of a causal relationship).
 RELATED_ASSESSMENTS = ("POSSIBLE", "PROBABLE")
+# Outcome of an event that ended in death.
+FATAL_OUTCOME = "FATAL"
 # Age at which the older subgroup of the age-band comparison starts.
 ELDERLY_AGE = 65
 # Stricter classification cutoffs of the review: p below 0.01, ratio 1.5.
@@ -177,6 +179,11 @@ def compare_related_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return _all_arms(spark, data_dir, event_filter=F.col("AEREL").isin(*RELATED_ASSESSMENTS))
 
 
+def compare_fatal_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comparison counting only events with a fatal outcome."""
+    return _all_arms(spark, data_dir, event_filter=F.col("AEOUT") == F.lit(FATAL_OUTCOME))
+
+
 def compare_by_actual_arm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comparison grouping subjects by the treatment they actually received."""
     subjects, events = _tables(spark, data_dir)
@@ -226,6 +233,13 @@ def compare_per_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_arms(subjects, events, refs, BODY_SYSTEM, roles=ROLES, by=["STUDYID"])
 
 
+def compare_per_study_by_term(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each study's arms against its own reference arm per preferred term."""
+    subjects, events = _tables(spark, data_dir)
+    refs = study_reference_arms(read_trial_arms(spark, data_dir))
+    return compare_arms(subjects, events, refs, TERM, roles=ROLES, by=["STUDYID"])
+
+
 def compare_curated_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comparison over the curated events, each record in its latest version.
 

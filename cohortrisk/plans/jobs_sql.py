@@ -277,6 +277,11 @@ FROM inc WHERE arm IN ('Zelvatide 20 mg', 'Placebo') GROUP BY strata""",
     "compare_serious_events": _from(comparison_sql(event_filter="AESER = 'Y'"), FULL),
     "compare_treatment_emergent": _from(comparison_sql(event_filter="TRTEMFL = 'Y'"), FULL),
     "compare_related_events": _from(comparison_sql(event_filter="AEREL IN ('POSSIBLE', 'PROBABLE')"), FULL),
+    "compare_fatal_events": _from(comparison_sql(event_filter="AEOUT = 'FATAL'"), FULL),
+    "compare_per_study_by_term": _from(
+        comparison_sql(strata="AEDECOD", group="STUDYID", per_study=True),
+        f"SELECT grp AS STUDYID, {COMPARISON_COLUMNS}, tooltip FROM cmp",
+    ),
     "compare_by_actual_arm": _from(comparison_sql(arm="ACTARM"), FULL),
     "compare_by_sex_subgroup": _from(comparison_sql(group="SEX"), f"SELECT grp AS SEX, {COMPARISON_COLUMNS}, tooltip FROM cmp"),
     "compare_by_age_group": _from(
