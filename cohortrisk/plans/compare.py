@@ -105,6 +105,10 @@ def compare_arms(
     check_stratum(strata_col, roles.id_col, roles.arm_col)
     require_columns(subjects, [roles.id_col, roles.arm_col, *by], "subject")
     require_columns(events, [roles.id_col, strata_col], "event")
+    if comparison is not None and isinstance(reference, str):
+        # Only two arms take part: the roster shrinks before the join, and
+        # the arm filter reaches the subject scan.
+        subjects = subjects.where(col(roles.arm_col).isin(comparison, reference))
     # Group columns travel under internal names, so names holding dots or
     # spaces are never read as nested fields.
     inner = [f"_by{i}" for i in range(len(by))]
