@@ -44,15 +44,25 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
 
 
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this application makes when the application ends."""
+    made = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = made.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(made)
+    files.deleteOnExit(made)
+
+
 def stage_table(df: DataFrame, name: str, schema=None) -> DataFrame:
     """Write ``df`` to a fresh folder under the shared folder and read it back.
 
     The returned DataFrame reads the written table, so later plans start
     from it instead of recomputing its lineage, and a lost executor costs a
-    re-read rather than a recomputation.
+    re-read rather than a recomputation. The folder is removed when the
+    application ends.
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/tables/{name}-{uuid.uuid4().hex}"
+    remove_at_exit(spark, path)
     write_table(df, path)
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(path)
