@@ -10,8 +10,8 @@ sets keep the work small:
   position in each: a block whose positions leave too few n-grams to share is
   skipped whole;
 * each text is first compared with the smallest entry of its lists. Linked
-  texts have the same answers as far as groups go, so only pairs that could
-  still join two groups are looked at afterwards.
+  texts have the same answers as far as groups go, so afterwards texts only
+  visit other groups that a link could still join, and one link is enough.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ from cohortrisk.sources.sinks import stage_table
 
 #: N-grams that a task counts at a time, about.
 SLICE = 2_000_000
+#: Texts of a group that another text is compared with at a time, about.
+BLOCK = 500
 #: Texts hashed at a time, in bytes.
 _PART = 8 << 20
 
@@ -120,6 +122,33 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield repeated(held)
 
 
+def _meet(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """One link of each guest with the texts of a block, which come before their guests."""
+    current, ids, sizes, grams = None, [], [], []
+    for batch in batches:
+        links = []
+        lists = batch["grams"]
+        for k, (host, block, guest, doc, size) in enumerate(zip(*(batch[c].to_pylist() for c in ("host", "block", "guest", "id", "size")), strict=True)):
+            own = lists[k].values.to_numpy()
+            if (host, block) != current:
+                current, ids, sizes, grams = (host, block), [], [], []
+            if not guest:
+                ids.append(doc)
+                sizes.append(size)
+                grams.append(own)
+            elif ids:
+                if isinstance(grams, list):
+                    starts = np.cumsum([0, *(len(g) for g in grams[:-1])])
+                    grams, sizes = np.concatenate(grams), np.array(sizes)
+                own = np.sort(own)
+                place = np.minimum(np.searchsorted(own, grams), len(own) - 1)
+                shared = np.add.reduceat((own[place] == grams).astype(np.int64), starts)
+                found = np.flatnonzero(100 * shared >= percent * (sizes + size - shared))
+                if len(found):
+                    links.append((doc, ids[found[0]]))
+        yield pa.record_batch([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+
 def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Groups of texts linked by the Jaccard similarity of their word n-grams.
 
@@ -180,10 +209,24 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80, id_col: st
     two = blocks.select("gram", *(F.col(c).alias(f"{c}_b") for c in ("group", "band", "size", "left")))
     open_blocks = one.join(two, "gram").where((F.col("group_a") < F.col("group_b")) & (F.abs(F.col("band_a") - F.col("band_b")) <= 1))
     open_blocks = open_blocks.where(may_link("size_a", "left_a", "size_b", "left_b")).select("gram", "group_a", "band_a", "group_b", "band_b")
-    side = {s: grouped.select("gram", *(F.col(c).alias(f"{c}_{s}") for c in ("group", "band", "size", "left")), F.col("id").alias(s)) for s in "ab"}
-    pairs = open_blocks.join(side["a"], ["gram", "group_a", "band_a"]).join(side["b"], ["gram", "group_b", "band_b"])
-    pairs = pairs.where(may_link("size_a", "left_a", "size_b", "left_b")).select("a", "b").distinct()
-    groups = connected_components(links.union(similar(pairs)))
+    # the smaller group visits the larger, whose texts are dealt out in blocks
+    many = grouped.select("group", "id").distinct().groupBy("group").agg(F.count("*").alias("n"))
+    open_blocks = open_blocks.join(many.select(F.col("group").alias("group_a"), F.col("n").alias("n_a")), "group_a")
+    open_blocks = open_blocks.join(many.select(F.col("group").alias("group_b"), F.col("n").alias("n_b")), "group_b")
+    sides = {s: F.struct(F.col(f"group_{s}").alias("group"), F.col(f"band_{s}").alias("band"), F.ceil(F.col(f"n_{s}") / BLOCK).alias("blocks")) for s in "ab"}
+    a_visits = F.col("n_a") < F.col("n_b")
+    visits = stage_table(
+        open_blocks.select("gram", F.when(a_visits, sides["a"]).otherwise(sides["b"]).alias("guest"), F.when(a_visits, sides["b"]).otherwise(sides["a"]).alias("host"))
+        .select("gram", F.col("guest.group").alias("group"), F.col("guest.band").alias("band"), F.col("host.group").alias("host"), F.col("host.blocks").alias("blocks")),
+        "ngram-visits",
+    )
+    guests = visits.join(grouped, ["gram", "group", "band"]).select("host", "id", "blocks").distinct()
+    guests = guests.select("host", "id", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("guest"))
+    hosts = visits.select("host", "blocks").distinct().join(grouped.select(F.col("group").alias("host"), "id").distinct(), "host")
+    hosts = hosts.select("host", "id", F.pmod(F.xxhash64("id"), "blocks").alias("block"), F.lit(False).alias("guest"))
+    met = hosts.union(guests).join(candidates, "id").select("host", "block", "guest", "id", "size", "grams")
+    met = met.repartition("host", "block").sortWithinPartitions("host", "block", "guest")
+    groups = connected_components(links.union(met.mapInArrow(lambda batches: _meet(batches, percent), "a long, b long")))
 
     classes = same.join(groups, "id", "left").select("size", "print", F.coalesce("component_id", "id").alias("component_id"))
     return sizes.join(classes, ["size", "print"], "left").select(
