@@ -26,20 +26,20 @@ GRAM = 32
 PART = 1 << 20
 #: Bytes of gathered text that are sorted together, unless one anchor has more.
 SORTED = 1 << 20
-#: Stretches compared at a time; anchors with more are dealt out as pairs of blocks.
+#: Different stretches compared at a time; anchors with more are dealt out as pairs of blocks.
 BLOCK = 20_000
 
 
 def anchors(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     """Runs of stretches of ``length`` bytes with the same anchor.
 
-    Returns the text's number, the first start, the number of starts and the
-    hash of each run. Texts together hold ``PART`` bytes at most.
+    Returns the text's number, the first start, the number of starts, the
+    anchor and a hash of the bytes of each run. Texts together hold ``PART`` bytes at most.
     """
     data = np.frombuffer(b"".join(texts), np.uint8)
     ends = np.cumsum([len(t) for t in texts], dtype=np.int64)
     if len(data) < length:
-        return (np.zeros(0, np.int64),) * 4
+        return (np.zeros(0, np.int64),) * 5
     power, inverse = powers(PART)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(mix(np.arange(1, 257, dtype=np.uint64))[data] * power[: len(data)], out=sums[1:])
@@ -59,7 +59,9 @@ def anchors(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     number = np.diff(first, append=starts)
     first, number = first[inside[first]], number[inside[first]]
     begin = np.concatenate([[0], ends[:-1]])
-    return text[first], first - begin[text[first]], number, grams[(least[first] & place).astype(np.int64)].view(np.int64)
+    anchor = grams[(least[first] & place).astype(np.int64)]
+    content = mix((sums[first + number + length - 1] - sums[first]) * inverse[first]) + number.astype(np.uint64)
+    return text[first], first - begin[text[first]], number, anchor.view(np.int64), content.view(np.int64)
 
 
 def suffix_order(text: bytes, wanted: np.ndarray, depth: int) -> np.ndarray:
@@ -125,9 +127,10 @@ def repeated_starts(pieces: list[bytes], length: int) -> list[np.ndarray]:
 
 def _runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     def run(held):
-        text, start, number, anchor = anchors([t for _, _, t in held], length)
+        text, start, number, anchor, content = anchors([t for _, _, t in held], length)
         docs, begin = (np.array([h[k] for h in held], np.int64) for k in (0, 1))
-        return pa.record_batch({"doc_id": pa.array(docs[text]), "start": pa.array(start + begin[text]), "number": pa.array(number), "anchor": pa.array(anchor)})
+        columns = {"doc_id": docs[text], "start": start + begin[text], "number": number, "anchor": anchor, "content": content}
+        return pa.record_batch({name: pa.array(column) for name, column in columns.items()})
 
     held, size = [], 0
     for batch in batches:
@@ -154,7 +157,7 @@ def _pieces(batches: Iterator[pa.RecordBatch], length: int, block: int) -> Itera
             for doc, text, runs in zip(*(part[c].to_pylist() for c in ("doc_id", "text", "runs")), strict=True):
                 for run in runs:
                     piece = text[run["start"] : run["start"] + run["number"] + length - 1]
-                    blocks = -(-run["n"] // block)
+                    blocks = -(-run["pieces"] // block)
                     own = doc % blocks
                     for other in range(blocks):
                         docs, starts = found.setdefault((run["anchor"], min(own, other), max(own, other), piece), ([], []))
@@ -184,7 +187,13 @@ def _repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
             flags = np.full(len(key[1]) - length + 1, copied) if copied or key not in found else found[key]
             edges = np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2).tolist()
             out += [(d, s + a, s + b + length - 1) for a, b in edges for docs, starts in own for d, s in zip(docs, starts, strict=True)]
-        return pa.record_batch([pa.array(c, pa.int64()) for c in (zip(*out, strict=True) if out else ((), (), ()))], ["doc_id", "start", "end"])
+        merged: list[list[int]] = []
+        for doc, start, end in sorted(out):
+            if merged and merged[-1][0] == doc and start <= merged[-1][2]:
+                merged[-1][2] = max(merged[-1][2], end)
+            else:
+                merged.append([doc, start, end])
+        return pa.record_batch([pa.array([m[k] for m in merged], pa.int64()) for k in range(3)], ["doc_id", "start", "end"])
 
     held, size, current = [], 0, None
     for batch in batches:
@@ -210,9 +219,10 @@ def repeated_passages(docs: DataFrame, length: int = 400, id_col: str = "doc_id"
     """
     block = BLOCK
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    runs = stage_table(texts.mapInArrow(lambda b: _runs(b, length), "doc_id long, start long, number long, anchor long"), "anchors")
-    again = runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    found = runs.join(again, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "number", "n")).alias("runs"))
+    runs = stage_table(texts.mapInArrow(lambda b: _runs(b, length), "doc_id long, start long, number long, anchor long, content long"), "anchors")
+    contents = runs.groupBy("anchor", "content").agg(F.count("*").alias("n"))
+    again = contents.groupBy("anchor").agg(F.sum("n").alias("n"), F.count("*").alias("pieces")).where("n > 1")
+    found = runs.join(again, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "number", "pieces")).alias("runs"))
     pieces = texts.join(found, "doc_id").mapInArrow(lambda b: _pieces(b, length, block), _PIECE)
     order = ["anchor", "low", "high"]
     dealt = pieces.repartition(*order).sortWithinPartitions(*order)
