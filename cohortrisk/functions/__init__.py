@@ -8,13 +8,13 @@ from cohortrisk.functions.measures import (
     resolve_measure,
     with_measure,
 )
-from cohortrisk.functions.normal import normal_two_sided_tail
+from cohortrisk.functions.normal import normal_two_sided_tail_sql
 
 __all__ = [
     "RISK_DIFFERENCE",
     "RISK_RATIO",
     "default_effect_cutoff",
-    "normal_two_sided_tail",
+    "normal_two_sided_tail_sql",
     "resolve_measure",
     "row_description",
     "two_decimals",

@@ -5,7 +5,7 @@ the reference arm, ``n1`` and ``n0`` the arm sizes, ``m = a + b`` and
 ``T = n1 + n0``.
 
 * Risk ratio ``(a/n1) / (b/n0)``, tested with the Mantel-Haenszel statistic
-  ``z = (a - m·n1/T) / sqrt(m·(T-m)·n1·n0 / (T²·(T-1)))``. It is defined when
+  ``z = (a·n0 - b·n1)/T / sqrt(m·(T-m)·n1·n0 / (T²·(T-1)))``. It is defined when
   ``a`` or ``b`` is zero; ``b = 0 < a`` gives an infinite ratio.
 * Risk difference ``a/n1 - b/n0``, tested with the unpooled Wald statistic
   ``z = RD / sqrt(a·(n1-a)/n1³ + b·(n0-b)/n0³)``.
@@ -76,7 +76,7 @@ def with_measure(
     if measure == RISK_RATIO:
         m = f"({da} + {db})"
         t = f"({dn1} + {dn0})"
-        numerator = f"{da} - {m} * {dn1} / {_positive(t)}"
+        numerator = f"({da} * {dn0} - {db} * {dn1}) / {_positive(t)}"
         variance = f"{m} * ({t} - {m}) * {dn1} * {dn0} / {_positive(f'{t} * {t} * ({t} - 1.0D)')}"
         estimate = (
             f"CASE WHEN {db} = 0 AND {da} > 0 THEN CAST('Infinity' AS DOUBLE) "

@@ -20,9 +20,6 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # Number of Horner steps of the series below the switch point.
 SERIES_TERMS = 30
 # Number of levels of the continued fraction above the switch point.
@@ -35,47 +32,12 @@ _HALF_LN_2_OVER_PI = 0.5 * math.log(2.0 / math.pi)
 _LN_10 = math.log(10.0)
 
 
-def _series_sum(x: Column) -> Column:
-    x2 = x * x
-    steps = F.sequence(F.lit(SERIES_TERMS), F.lit(1), F.lit(-1))
-    return F.aggregate(steps, F.lit(1.0), lambda t, k: F.lit(1.0) + x2 * t / (k.cast("double") * 2.0 + 1.0))
-
-
-def _fraction(x: Column) -> Column:
-    steps = F.sequence(F.lit(FRACTION_TERMS), F.lit(1), F.lit(-1))
-    return F.aggregate(steps, x, lambda t, k: x + k.cast("double") / t)
-
-
-def normal_two_sided_tail(z: Column) -> tuple[Column, Column]:
-    """Return ``(p, logp)`` for ``p = 2·(1 - Φ(|z|))`` and ``logp = -log10 p``.
-
-    NULL in, NULL out. ``logp`` is ``0.0`` (never ``-0.0``) at ``z = 0``.
-    Each branch is evaluated on an argument clamped to its own range, so no
-    branch can divide by zero whichever way the expression is evaluated.
-    """
-    x = F.abs(z)
-    below = F.least(x, F.lit(SWITCH_POINT))
-    above = F.greatest(x, F.lit(SWITCH_POINT))
-
-    p_series = F.lit(1.0) - F.lit(_SQRT_2_OVER_PI) * F.exp(-(below * below) / 2.0) * below * _series_sum(below)
-    cf = _fraction(above)
-    p_fraction = F.lit(_SQRT_2_OVER_PI) * F.exp(-(above * above) / 2.0) / cf
-    logp_fraction = (above * above / 2.0 + F.log(cf) - F.lit(_HALF_LN_2_OVER_PI)) / F.lit(_LN_10)
-
-    in_series = x < F.lit(SWITCH_POINT)
-    null_double = F.lit(None).cast("double")
-    p = F.when(x.isNull(), null_double).when(in_series, p_series).otherwise(p_fraction)
-    logp = (
-        F.when(x.isNull(), null_double)
-        .when(in_series, F.lit(0.0) - F.log10(p_series) + F.lit(0.0))
-        .otherwise(logp_fraction)
-    )
-    return p, logp
-
-
 def normal_two_sided_tail_sql(z: str) -> tuple[str, str]:
-    """SQL text of ``(p, logp)`` for a column named ``z``; same method as above.
+    """SQL text of ``p = 2·(1 - Φ(|z|))`` and ``logp = -log10 p`` for a column named ``z``.
 
+    NULL in, NULL out. ``logp`` is ``0.0`` (never ``-0.0``) at ``z = 0``, and
+    near it keeps its digits by starting from ``1 - p``. Each branch is evaluated
+    on an argument clamped to its own range, so none can divide by zero.
     One SQL expression is parsed in a single call, which builds large plans
     much faster than composing the same expression column by column.
     """
@@ -87,12 +49,12 @@ def normal_two_sided_tail_sql(z: str) -> tuple[str, str]:
         f"(t, k) -> 1.0D + {below} * {below} * t / (k * 2.0D + 1.0D))"
     )
     fraction = f"aggregate(sequence({FRACTION_TERMS}, 1, -1), {above}, (t, k) -> {above} + k / t)"
-    p_series = f"(1.0D - {_SQRT_2_OVER_PI!r}D * exp(-({below} * {below}) / 2.0D) * {below} * {series})"
+    middle = f"({_SQRT_2_OVER_PI!r}D * exp(-({below} * {below}) / 2.0D) * {below} * {series})"
     p_fraction = f"({_SQRT_2_OVER_PI!r}D * exp(-({above} * {above}) / 2.0D) / {fraction})"
     logp_fraction = f"(({above} * {above} / 2.0D + ln({fraction}) - {_HALF_LN_2_OVER_PI!r}D) / {_LN_10!r}D)"
-    p = f"CASE WHEN {x} IS NULL THEN CAST(NULL AS DOUBLE) WHEN {x} < {SWITCH_POINT}D THEN {p_series} ELSE {p_fraction} END"
+    p = f"CASE WHEN {x} IS NULL THEN CAST(NULL AS DOUBLE) WHEN {x} < {SWITCH_POINT}D THEN 1.0D - {middle} ELSE {p_fraction} END"
     logp = (
         f"CASE WHEN {x} IS NULL THEN CAST(NULL AS DOUBLE) "
-        f"WHEN {x} < {SWITCH_POINT}D THEN 0.0D - log10({p_series}) + 0.0D ELSE {logp_fraction} END"
+        f"WHEN {x} < {SWITCH_POINT}D THEN (0.0D - log1p(0.0D - {middle})) / {_LN_10!r}D ELSE {logp_fraction} END"
     )
     return p, logp

@@ -97,6 +97,9 @@ def subject_event_join(
     does not match. Keys match NULL-safely. Subjects without events appear
     once with NULL event columns; events of unknown subjects are absent.
     Columns: id and arm from subjects, then every other event column.
+
+    Subjects with and without events are joined apart: adaptive execution can
+    split an id with very many events in an inner join, not in an outer one.
     """
     require_columns(subjects, [id_col, arm_col], "subject")
     require_columns(events, [id_col], "event")
@@ -106,7 +109,10 @@ def subject_event_join(
     right = events.withColumnsRenamed(renamed)
     cond = [left[k].eqNullSafe(right[renamed[k]]) for k in keys]
     rest = [c for c in events.columns if c not in keys]
-    return left.join(right, cond, "left").select(left[id_col], left[arm_col], *[right[c] for c in rest])
+    with_events = left.join(right, cond).select(left[id_col], left[arm_col], *[right[c] for c in rest])
+    known = right.select(*renamed.values()).distinct()
+    without = left.join(known, [left[k].eqNullSafe(known[renamed[k]]) for k in keys], "left_anti")
+    return with_events.union(without.select("*", *[F.lit(None).cast(events.schema[c].dataType).alias(c) for c in rest]))
 
 
 def drop_missing_strata(

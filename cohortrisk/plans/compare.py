@@ -172,5 +172,8 @@ def approx_compare_arms(
     sizes = approx_arm_sizes(subjects, roles.id_col, roles.arm_col).select(
         col(roles.arm_col).alias("arm"), F.round("N_est").cast("long").alias("N")
     )
+    # a sketched count may exceed the sketched size of its arm
+    limits = sizes.select(F.col("arm").alias("_arm"), "N")
+    incidence = incidence.join(limits, F.col("arm") == F.col("_arm")).select("strata", "arm", F.least("event", "N").alias("event"))
     counts = contingency_from_incidence(incidence, comparison_pairs(sizes, reference))
     return finish_comparison(counts, measure)

@@ -2,12 +2,14 @@
 
 A data folder holds one Parquet dataset per table (``subjects.parquet``,
 ``adverse_events.parquet``, ``trial_arms.parquet``); each may be a single file
-or a directory of part files. Every reader uses a declared schema.
+or a directory of part files. Every reader uses the declared types for the columns
+that the files have; a declared column that they lack is an error.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cohortrisk.sources.schemas import (
     ADVERSE_EVENTS_SCHEMA,
@@ -21,18 +23,26 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
+    """Read a table under its declared schema, which would turn a missing column into NULLs."""
+    path = table_path(data_dir, name)
+    present = set(spark.read.parquet(path).columns)
+    missing = [c for c in schema.names if c not in present]
+    if missing:
+        raise ValueError(f"{path} lacks column(s) {missing}; it has {sorted(present)}")
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subject roster: one row per subject and planned arm, as delivered."""
-    return spark.read.schema(SUBJECTS_SCHEMA).parquet(table_path(data_dir, "subjects"))
+    return _read(spark, data_dir, "subjects", SUBJECTS_SCHEMA)
 
 
 def read_adverse_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw adverse event records of every delivery, repeats included."""
-    return spark.read.schema(ADVERSE_EVENTS_SCHEMA).parquet(
-        table_path(data_dir, "adverse_events")
-    )
+    return _read(spark, data_dir, "adverse_events", ADVERSE_EVENTS_SCHEMA)
 
 
 def read_trial_arms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arm design of each study, with its reference-arm flag."""
-    return spark.read.schema(TRIAL_ARMS_SCHEMA).parquet(table_path(data_dir, "trial_arms"))
+    return _read(spark, data_dir, "trial_arms", TRIAL_ARMS_SCHEMA)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortrisk.functions.measures import resolve_measure, with_measure
-from cohortrisk.functions.normal import normal_two_sided_tail
+from cohortrisk.functions.normal import normal_two_sided_tail_sql
 
 INF = float("inf")
 
@@ -93,7 +93,7 @@ def test_measure_names():
 def test_normal_tail_matches_erfc(spark):
     zs = [i / 100 for i in range(0, 3701)]
     df = spark.createDataFrame([(z,) for z in zs], "z double")
-    p, logp = normal_two_sided_tail(F.col("z"))
+    p, logp = map(F.expr, normal_two_sided_tail_sql("z"))
     rows = df.select("z", p.alias("p"), logp.alias("logp")).collect()
     worst = 0.0
     for r in rows:
@@ -105,7 +105,7 @@ def test_normal_tail_matches_erfc(spark):
 def test_normal_tail_stays_finite_in_log_space(spark):
     zs = [38.0, 40.0, 60.0, 100.0, 1e4]
     df = spark.createDataFrame([(z,) for z in zs] + [(-40.0,), (None,)], "z double")
-    p, logp = normal_two_sided_tail(F.col("z"))
+    p, logp = map(F.expr, normal_two_sided_tail_sql("z"))
     rows = {r["z"]: r for r in df.select("z", p.alias("p"), logp.alias("logp")).collect()}
     for z in zs:
         series = sum((-1) ** k * math.prod(range(1, 2 * k, 2)) / z ** (2 * k) for k in range(6))
@@ -114,3 +114,17 @@ def test_normal_tail_stays_finite_in_log_space(spark):
         assert math.isclose(rows[z]["logp"], expected, rel_tol=1e-12)
     assert rows[-40.0]["logp"] == rows[40.0]["logp"]
     assert rows[None]["p"] is None and rows[None]["logp"] is None
+
+
+def test_score_keeps_its_digits_near_one(spark):
+    zs = [k * 10.0**e for e in range(-9, -2) for k in (1, 2, 5)]
+    _, logp = normal_two_sided_tail_sql("z")
+    for z, found in spark.createDataFrame([(z,) for z in zs], "z double").select("z", F.expr(logp)).collect():
+        assert math.isclose(found, -math.log1p(-math.erf(z / math.sqrt(2))) / math.log(10), rel_tol=1e-8)
+
+
+def test_no_difference_between_very_large_arms_has_no_pvalue(spark):
+    counts = [(509_314_931, 837_106_430, 509_314_931, 837_106_430)]
+    df = spark.createDataFrame(counts, "eventN_comparison long, eventN_ref long, N_comparison long, N_ref long")
+    row = with_measure(df, "RR").first()
+    assert row.estimate == 1 and row.pvalue is None and row.logp is None
