@@ -15,7 +15,7 @@ from itertools import islice
 import numpy as np
 
 #: Words whose ids a process keeps before it begins anew.
-KEPT_WORDS = 800_000
+KEPT_WORDS = 1_000_000
 _GROUP = 256
 _MARKS = ".,"
 #: Python splits at these, the tokenizer does not.
@@ -26,10 +26,16 @@ class WordIds:
     """Encodes texts as little-endian 32-bit ids, without special tokens."""
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        # words of letters need none of the vocabulary's pattern, which is the slow part
+        self.letters = Tokenizer(self.tokenizer.model)
+        self.letters.normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
         words = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(words.values()) + 1, bool)
         self.ends[[i for word, i in words.items() if word.endswith("</w>")]] = True
@@ -42,7 +48,7 @@ class WordIds:
         stems = {w[:-1] if w[-1] in _MARKS else w for w in new}
         letters = [s for s in stems if s.isalpha() and s not in self.known]
         if letters:
-            ids = self._ids(" ".join(letters))
+            ids = np.array(self.letters.encode(" ".join(letters), add_special_tokens=False).ids, "<u4")
             ends = (np.flatnonzero(self.ends[ids]) + 1) * 4
             data, start = ids.tobytes(), 0
             for word, end in zip(letters, ends.tolist(), strict=True):
@@ -50,11 +56,10 @@ class WordIds:
                 start = end
         for mark in _MARKS:
             self.known[mark] = self._ids(mark).tobytes()
-        for word in new - self.known.keys():
-            if word[-1] in _MARKS and word[:-1].isalpha():
-                self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
-            else:
-                self.known[word] = self._ids(word).tobytes()
+        known = self.known
+        for word in new.difference(known):
+            stem = known.get(word[:-1]) if word[-1] in _MARKS and word[:-1].isalpha() else None
+            known[word] = self._ids(word).tobytes() if stem is None else stem + known[word[-1]]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of whole texts; null counts as empty."""
@@ -63,7 +68,7 @@ class WordIds:
             split = [[] if not t or any(c in t for c in _SEPARATORS) else t.split() for t in group]
             if len(self.known) > KEPT_WORDS:
                 self.known.clear()
-            if new := set().union(*split) - self.known.keys():
+            if new := set().union(*split).difference(self.known):
                 self._learn(new)
             for text, words in zip(group, split, strict=True):
                 out.append(b"".join(map(self.known.__getitem__, words)) if words or not text else self._ids(text).tobytes())
