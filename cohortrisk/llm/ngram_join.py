@@ -12,6 +12,9 @@ sets keep the work small:
 * each text is first compared with the smallest entry of its lists. Linked
   texts have the same answers as far as groups go, so afterwards texts only
   visit other groups that a link could still join, and one link is enough.
+
+Texts that are half as similar as a link asks form a family. Its groups share very
+many n-grams, so they meet once as a family and not for each n-gram.
 """
 
 from __future__ import annotations
@@ -123,19 +126,20 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _meet(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """One link of each guest with the texts of a block, which come before their guests."""
-    current, ids, sizes, grams = None, [], [], []
+    """One link of each guest with each other group in a block, whose texts come before their guests."""
+    current, ids, sizes, grams, groups = None, [], [], [], []
     for batch in batches:
         links = []
         lists = batch["grams"]
-        for k, (host, block, guest, doc, size) in enumerate(zip(*(batch[c].to_pylist() for c in ("host", "block", "guest", "id", "size")), strict=True)):
+        for k, (host, block, guest, doc, size, group) in enumerate(zip(*(batch[c].to_pylist() for c in ("host", "block", "guest", "id", "size", "group")), strict=True)):
             own = lists[k].values.to_numpy()
             if (host, block) != current:
-                current, ids, sizes, grams = (host, block), [], [], []
+                current, ids, sizes, grams, groups = (host, block), [], [], [], []
             if not guest:
                 ids.append(doc)
                 sizes.append(size)
                 grams.append(own)
+                groups.append(group)
             elif ids:
                 if isinstance(grams, list):
                     starts = np.cumsum([0, *(len(g) for g in grams[:-1])])
@@ -144,8 +148,8 @@ def _meet(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Record
                 place = np.minimum(np.searchsorted(own, grams), len(own) - 1)
                 shared = np.add.reduceat((own[place] == grams).astype(np.int64), starts)
                 found = np.flatnonzero(100 * shared >= percent * (sizes + size - shared))
-                if len(found):
-                    links.append((doc, ids[found[0]]))
+                one_each = {groups[i]: ids[i] for i in found.tolist() if groups[i] != group}
+                links += [(doc, other) for other in one_each.values()]
         yield pa.record_batch([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
 
 
@@ -183,31 +187,32 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80, id_col: st
         "ngram-index",
     )
 
-    def similar(pairs: DataFrame) -> DataFrame:
-        a = candidates.select(F.col("id").alias("a"), F.col("size").alias("size_a"), F.col("grams").alias("grams_a"))
-        b = candidates.select(F.col("id").alias("b"), F.col("size").alias("size_b"), F.col("grams").alias("grams_b"))
-        shared = F.size(F.array_intersect("grams_a", "grams_b"))
-        both = pairs.join(a, "a").join(b, "b")
-        return both.where(100 * shared >= percent * (F.col("size_a") + F.col("size_b") - shared)).select("a", "b")
-
     leaders = entries.groupBy("gram").agg(F.min(F.struct("size", "id")).alias("leader"), F.count("*").alias("n")).where("n > 1")
     stars = entries.join(leaders, "gram").select(F.col("id").alias("a"), F.col("leader.id").alias("b")).where("a <> b").distinct()
-    links = stage_table(similar(stars), "ngram-links")
-    groups = connected_components(links)
-
-    grouped = entries.join(groups, "id", "left").withColumn("group", F.coalesce("component_id", "id"))
+    a = candidates.select(F.col("id").alias("a"), F.col("size").alias("size_a"), F.col("grams").alias("grams_a"))
+    b = candidates.select(F.col("id").alias("b"), F.col("size").alias("size_b"), F.col("grams").alias("grams_b"))
+    shared = F.size(F.array_intersect("grams_a", "grams_b"))
+    compared = stars.join(a, "a").join(b, "b").select("a", "b", (F.col("size_a") + F.col("size_b")).alias("sizes"), shared.alias("shared"))
+    compared = stage_table(compared, "ngram-stars").withColumn("either", F.col("sizes") - F.col("shared"))
+    links = compared.where(100 * F.col("shared") >= percent * F.col("either")).select("a", "b")
+    groups = connected_components(links).withColumnRenamed("component_id", "group")
+    families = connected_components(compared.where(200 * F.col("shared") >= percent * F.col("either"))).withColumnRenamed("component_id", "family")
+    members = candidates.select("id").join(groups, "id", "left").join(families, "id", "left")
+    members = stage_table(members.select("id", F.coalesce("group", "id").alias("group"), F.coalesce("family", "id").alias("family")), "ngram-groups")
+
+    grouped = entries.join(members, "id")
     band = F.floor(F.log("size") / F.lit(-np.log(percent / 100))) if percent < 100 else F.col("size")
-    grouped = stage_table(grouped.select("id", "size", "gram", "left", "group", band.cast("long").alias("band")), "ngram-blocks")
-    blocks = grouped.groupBy("gram", "group", "band").agg(F.min("size").alias("size"), F.max("left").alias("left"))
+    grouped = stage_table(grouped.select("id", "size", "gram", "left", "group", "family", band.cast("long").alias("band")), "ngram-blocks")
+    blocks = grouped.groupBy("gram", "family", "group", "band").agg(F.min("size").alias("size"), F.max("left").alias("left"))
 
     def may_link(size_a: str, left_a: str, size_b: str, left_b: str) -> Column:
         """Whether the n-grams from here on are enough for both sizes."""
         sizes = F.col(size_a) + F.col(size_b)
         return F.least(left_a, left_b) * (100 + percent) >= sizes * percent
 
-    one = blocks.select("gram", *(F.col(c).alias(f"{c}_a") for c in ("group", "band", "size", "left")))
-    two = blocks.select("gram", *(F.col(c).alias(f"{c}_b") for c in ("group", "band", "size", "left")))
-    open_blocks = one.join(two, "gram").where((F.col("group_a") < F.col("group_b")) & (F.abs(F.col("band_a") - F.col("band_b")) <= 1))
+    one = blocks.select("gram", *(F.col(c).alias(f"{c}_a") for c in ("family", "group", "band", "size", "left")))
+    two = blocks.select("gram", *(F.col(c).alias(f"{c}_b") for c in ("family", "group", "band", "size", "left")))
+    open_blocks = one.join(two, "gram").where((F.col("family_a") < F.col("family_b")) & (F.abs(F.col("band_a") - F.col("band_b")) <= 1))
     open_blocks = open_blocks.where(may_link("size_a", "left_a", "size_b", "left_b")).select("gram", "group_a", "band_a", "group_b", "band_b")
     # the smaller group visits the larger, whose texts are dealt out in blocks
     many = grouped.select("group", "id").distinct().groupBy("group").agg(F.count("*").alias("n"))
@@ -224,7 +229,16 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80, id_col: st
     guests = guests.select("host", "id", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("guest"))
     hosts = visits.select("host", "blocks").distinct().join(grouped.select(F.col("group").alias("host"), "id").distinct(), "host")
     hosts = hosts.select("host", "id", F.pmod(F.xxhash64("id"), "blocks").alias("block"), F.lit(False).alias("guest"))
-    met = hosts.union(guests).join(candidates, "id").select("host", "block", "guest", "id", "size", "grams")
+
+    # within a family, all but the largest group visit the others
+    counts = members.groupBy("family", "group").agg(F.count("*").alias("n"))
+    mixed = counts.groupBy("family").agg(F.max(F.struct("n", "group")).alias("largest"), F.ceil(F.sum("n") / BLOCK).alias("blocks"), F.count("*").alias("groups"))
+    relatives = members.join(mixed.where("groups > 1"), "family")
+    # blocks below zero, as a family has the id of one of its groups
+    hosts = hosts.union(relatives.select("family", "id", -1 - F.pmod(F.xxhash64("id"), "blocks"), F.lit(False)))
+    visitors = relatives.where(F.col("group") != F.col("largest.group"))
+    guests = guests.union(visitors.select("family", "id", F.explode(F.sequence(-F.col("blocks"), F.lit(-1).cast("long"))), F.lit(True)))
+    met = hosts.unionByName(guests).join(candidates, "id").join(members, "id").select("host", "block", "guest", "id", "size", "group", "grams")
     met = met.repartition("host", "block").sortWithinPartitions("host", "block", "guest")
     groups = connected_components(links.union(met.mapInArrow(lambda batches: _meet(batches, percent), "a long, b long")))
 

@@ -3,6 +3,7 @@ import re
 
 import pytest
 
+from cohortrisk.llm import ngram_join
 from cohortrisk.llm.ngram_join import drop_similar_texts, similar_texts
 
 SCHEMA = "doc_id long, text string, size int, gram string"
@@ -44,6 +45,22 @@ def test_groups_equal_those_of_all_pairs(spark, seed, width, percent):
     assert len(found) == len(rows)
 
 
+def test_copies_too_unlike_to_link_meet_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK", 7)
+    r = random.Random(5)
+    base = [f"w{i}" for i in range(80)]
+    rows = []
+    for doc in range(60):
+        own = list(base)
+        for place in r.sample(range(80), r.randrange(7)):
+            own[place] = f"x{r.randrange(12)}"
+        rows.append((doc, " ".join(own), None, None))
+    expected = brute(rows, 4, 85)
+    assert 5 < len({root for _, root in expected.values()}) < 60
+    found = similar_texts(spark.createDataFrame(rows, SCHEMA), 4, 85).collect()
+    assert {row[0]: (row[1], row[2]) for row in found} == expected
+
+
 def test_one_text_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(100))
     rows = [(3, text, 1, None), (1, text + " end", 2, None), (2, None, 3, "k"), (5, "", 4, "k")]
