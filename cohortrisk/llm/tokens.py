@@ -9,6 +9,7 @@ encoded together and told apart by the vocabulary's word-end mark.
 from __future__ import annotations
 
 import os
+import unicodedata
 from functools import cache
 from itertools import islice
 
@@ -22,6 +23,14 @@ _MARKS = ".,"
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 
+def all_letters(word: str) -> bool:
+    """Whether the vocabulary's pattern keeps the word whole.
+
+    It sees the word in lower case, where a letter can become a letter with a mark.
+    """
+    return word.isalpha() and (word.isascii() or unicodedata.normalize("NFC", word).lower().isalpha())
+
+
 class WordIds:
     """Encodes texts as little-endian 32-bit ids, without special tokens."""
 
@@ -46,7 +55,7 @@ class WordIds:
 
     def _learn(self, new: set[str]) -> None:
         stems = {w[:-1] if w[-1] in _MARKS else w for w in new}
-        letters = [s for s in stems if s.isalpha() and s not in self.known]
+        letters = [s for s in stems if s not in self.known and all_letters(s)]
         if letters:
             ids = np.array(self.letters.encode(" ".join(letters), add_special_tokens=False).ids, "<u4")
             ends = (np.flatnonzero(self.ends[ids]) + 1) * 4
@@ -58,7 +67,7 @@ class WordIds:
             self.known[mark] = self._ids(mark).tobytes()
         known = self.known
         for word in new.difference(known):
-            stem = known.get(word[:-1]) if word[-1] in _MARKS and word[:-1].isalpha() else None
+            stem = known.get(word[:-1]) if word[-1] in _MARKS and all_letters(word[:-1]) else None
             known[word] = self._ids(word).tobytes() if stem is None else stem + known[word[-1]]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:

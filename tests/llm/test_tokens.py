@@ -1,6 +1,7 @@
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from cohortrisk.llm.tokens import vocabulary, word_ids
 
@@ -21,3 +22,11 @@ def test_ids_are_those_of_the_whole_text():
 @given(st.lists(st.text(st.sampled_from("aB ,.'sé́Σ1\n\x1c <ß"), max_size=30), max_size=4))
 def test_ids_of_invented_texts(texts):
     check(texts)
+
+
+def test_letters_that_become_letters_with_marks():
+    plain = Tokenizer.from_file(vocabulary())
+    plain.encode_special_tokens = True
+    words = ["\u0130stanbul", "\u0130stanbul.", "\u09b9\u09df", "\u0958\u0932\u092e", "\u0958\u0932\u092e,", "\u00c9t\u00e9", "<|endoftext|>"]
+    for text in [*words, " ".join(words)]:
+        assert np.frombuffer(word_ids(vocabulary()).encode([text])[0], "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
