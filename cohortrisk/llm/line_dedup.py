@@ -26,12 +26,13 @@ def host(url: str) -> Column:
     return F.lower(F.try_parse_url(url, F.lit("HOST")))
 
 
-def drop_boilerplate_lines(pages: DataFrame, max_ratio: float = 0.2, min_pages: int = 5) -> DataFrame:
+def drop_boilerplate_lines(pages: DataFrame, max_ratio: float = 0.2, min_pages: int = 2) -> DataFrame:
     """``page_id, host, text`` without the boilerplate lines of each host.
 
     A line, trimmed of white space, is dropped when at least ``min_pages``
-    pages of its host and more than ``max_ratio`` of them contain it. Repeats
-    within a page count once. Returns ``page_id, host, n_lines, n_dropped,
+    pages of its host and more than ``max_ratio`` of them contain it. Two pages
+    tell a repeated line from a single one, also on a small host. Repeats within
+    a page count once. Returns ``page_id, host, n_lines, n_dropped,
     text`` for each row: the lines left, in order, without empty ones. Pages
     without a host keep all their lines; null texts count as empty.
     """

@@ -137,6 +137,13 @@ def test_site_lines(spark):
     assert [found[i].text for i in (100, 101, 102, 103)] == ["Home", "Home", "", "Home"]
 
 
+def test_lines_of_small_sites(spark):
+    # made-up sites of one to four pages
+    rows = [(10 * n + i, f"s{n}", f"Menu\nText {i}\nFooter") for n in range(1, 5) for i in range(n)]
+    found = {r.page_id: r.text for r in drop_boilerplate_lines(spark.createDataFrame(rows, "page_id long, host string, text string")).collect()}
+    assert found == {page: text if host == "s1" else text.split("\n")[1] for page, host, text in rows}
+
+
 def test_toxicity_of_unseen_documents(spark):
     # made-up insults, also misspelt
     r, bad = random.Random(0), ["blockhead", "nitwit", "dunderhead"]
