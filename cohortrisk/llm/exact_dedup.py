@@ -20,12 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortrisk.llm.row_ids import ROW_ID, with_row_ids
 from cohortrisk.sources.sinks import stage_table
 
 #: The directory has at most 2**MAX_DEPTH entries.
 MAX_DEPTH = 20
 _ENTRY = "bucket int, key long, text binary, ids array<long>, chars array<int>"
-_LINK = "bucket int, key long, chain int, entry_id long, ids array<long>, best_chars int, best_id long, text_sha256 string"
+_LINK = "bucket int, key long, chain int, ids array<long>, best_chars int, best_id long, text_sha256 string"
 
 
 def normalise(text: bytes | None) -> bytes:
@@ -62,8 +63,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Returns ``doc_id, keep_id, group_size, kept, text_sha256`` for every row:
     of equal texts the row with the most code points stays, then the smallest
-    id. Null texts equal empty ones; ids must be unique integers; an empty
-    table gives an empty result. Other columns are ignored.
+    id, and a row without an id only if no other can. Rows that share an id and
+    a text are marked alike. Null texts equal empty ones; ids are integers; an
+    empty table gives an empty result. Other columns are ignored.
     """
     texts = docs.select(
         F.col(id_col).cast("long").alias("doc_id"),
@@ -109,20 +111,20 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                     current, chained = key, []
                 place = next((i for i, (known, *_) in enumerate(chained) if known == text), len(chained))
                 if place == len(chained):
-                    chained.append((text, ids[0], hashlib.sha256(text).hexdigest()))
-                most, best = max(zip(chars, (-i for i in ids), strict=True))
-                out.append((bucket, key, place, chained[place][1], ids, most, -best, chained[place][2]))
+                    chained.append((text, hashlib.sha256(text).hexdigest()))
+                most, known, best = max((c, i is not None, -(i or 0)) for c, i in zip(chars, ids, strict=True))
+                out.append((bucket, key, place, ids, most, -best if known else None, chained[place][1]))
             yield _batch(out, _LINK)
 
     entries = texts.mapInArrow(gather, _ENTRY).repartition("bucket").sortWithinPartitions("bucket", "key")
     index = stage_table(entries.mapInArrow(chain, _LINK), "text-index")
-    groups = index.groupBy("entry_id").agg(
+    groups = index.groupBy("key", "chain").agg(
         F.max(F.struct("best_chars", -F.col("best_id"))).alias("best"), F.sum(F.size("ids")).alias("group_size")
     )
     return (
-        index.join(groups, "entry_id")
+        index.join(groups, ["key", "chain"])
         .select(F.explode("ids").alias("doc_id"), (-F.col("best.col2")).alias("keep_id"), "group_size", "text_sha256")
-        .select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256")
+        .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
     )
 
 
@@ -135,6 +137,7 @@ def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents, all columns as they are, less those with an equal text that stays."""
-    kept = exact_duplicates(docs, id_col, text_col).where("kept").select(F.col("doc_id").alias("__kept_id"))
-    return docs.join(kept, docs[id_col] == F.col("__kept_id"), "left_semi")
+    """One row for each distinct text, all columns as they are, also where ids are null or repeated."""
+    rows = with_row_ids(docs, id_col, text_col)
+    kept = exact_duplicates(rows, ROW_ID, text_col).where("kept").select(F.col("doc_id").alias("__kept_id"))
+    return rows.join(kept, rows[ROW_ID] == F.col("__kept_id"), "left_semi").drop(ROW_ID)

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortrisk.llm.components import connected_components
+from cohortrisk.llm.row_ids import ROW_ID, with_row_ids
 from cohortrisk.llm.words import hash_words, mix, shingles
 from cohortrisk.sources.sinks import stage_table
 
@@ -249,6 +250,7 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80, id_col: st
 
 
 def drop_similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The documents, all columns as they are, less all but the first of each group of similar texts."""
-    kept = similar_texts(docs, width, percent).where("doc_id = component_id").select(F.col("doc_id").alias("__kept_id"))
-    return docs.join(kept, docs["doc_id"] == F.col("__kept_id"), "left_semi")
+    """The first row of each group of similar texts, all columns as they are, also where ids are null or repeated."""
+    rows = with_row_ids(docs)
+    kept = similar_texts(rows, width, percent, ROW_ID).where("doc_id = component_id").select(F.col("doc_id").alias("__kept_id"))
+    return rows.join(kept, rows[ROW_ID] == F.col("__kept_id"), "left_semi").drop(ROW_ID)

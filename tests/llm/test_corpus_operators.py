@@ -54,6 +54,14 @@ def test_exact_copies(spark):
     assert kept.columns == df.columns and {r.doc_id for r in kept.collect()} == {d for d, e in expected.items() if e[2]}
 
 
+def test_exact_copies_with_null_and_repeated_ids(spark):
+    rows = [(1, "a b", "x"), (1, "a b", "x"), (1, "other", "x"), (None, "ab", "y"), (None, "alone", "y"), (None, "alone", "y"), (2, "other", "z")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    found = Counter(tuple(r[:4]) for r in exact_duplicates(df).collect())
+    assert found == {(1, 1, 3, True): 2, (None, 1, 3, False): 1, (1, 1, 2, True): 1, (2, 1, 2, False): 1, (None, None, 2, True): 2}
+    assert Counter(tuple(r) for r in drop_exact_duplicates(df).collect()) == Counter([rows[0], rows[2], rows[4]])
+
+
 def test_packing_loses_no_token(spark):
     rows, df = table(spark, ODD * 3 + ["some more words " * k for k in range(30)])
     found, places = defaultdict(list), defaultdict(list)

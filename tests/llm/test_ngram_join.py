@@ -68,5 +68,12 @@ def test_one_text_of_each_group_stays(spark):
     assert sorted(tuple(r) for r in kept.collect()) == sorted([rows[1], rows[2], rows[3]])
 
 
+def test_one_row_stays_of_null_and_repeated_ids(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    rows = [(1, text, 1, None), (1, text, 1, None), (1, "something else", 2, None), (None, text + " end", 3, None), (None, "on its own", 4, None)]
+    kept = drop_similar_texts(spark.createDataFrame(rows, SCHEMA).repartition(3))
+    assert sorted(r["size"] for r in kept.collect()) == [1, 2, 4]
+
+
 def test_empty_table(spark):
     assert similar_texts(spark.createDataFrame([], SCHEMA)).collect() == []
