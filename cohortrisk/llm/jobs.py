@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortrisk.llm import toxicity
+from cohortrisk.llm.clustering import cluster_vectors
 from cohortrisk.llm.embedding_dedup import near_duplicate_embeddings
 from cohortrisk.llm.exact_dedup import exact_duplicates
+from cohortrisk.llm.impact_search import nearest_rows
 from cohortrisk.llm.language_model import score_texts
 from cohortrisk.llm.line_dedup import drop_boilerplate_lines, host, html_text
 from cohortrisk.llm.mixing import mixing_plan
@@ -84,3 +86,13 @@ def tokenized_corpus(spark: SparkSession, folder: str) -> DataFrame:
 def exact_document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which of several equal documents stays."""
     return exact_duplicates(_table(spark, folder, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The embeddings in 40 clusters, with their distances to the centroids."""
+    return cluster_vectors(_table(spark, folder, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest rows of every hundredth embedding, a report on what a search would return."""
+    return nearest_rows(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
