@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType, FractionalType, StringType
 
 
 def two_decimals(x: Column) -> Column:
@@ -22,6 +23,17 @@ def two_decimals(x: Column) -> Column:
     )
 
 
+def label(value: Column, kind: DataType) -> Column:
+    """An arm or stratum of any type as text; a whole number has no decimals."""
+    if isinstance(kind, StringType):
+        return value
+    text = value.cast("string")
+    if isinstance(kind, FractionalType):
+        whole = F.abs(value) < F.lit(1e15) if not isinstance(kind, DecimalType) else F.lit(True)
+        return F.when(whole & (value == F.floor(value)), F.floor(value).cast("string")).otherwise(text)
+    return text
+
+
 def two_decimals_sql(name: str) -> str:
     """SQL text of :func:`two_decimals` for the column ``name``."""
     x = f"`{name}`"

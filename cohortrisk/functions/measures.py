@@ -56,6 +56,16 @@ def _positive(x: str) -> str:
     return f"CASE WHEN {x} > 0 THEN {x} END"
 
 
+def with_normal_test(df: DataFrame, numerator: str, variance: str) -> DataFrame:
+    """Add ``pvalue`` and ``logp`` of ``z = numerator / sqrt(variance)``, both SQL text.
+
+    Both are NULL where the variance isn't positive.
+    """
+    staged = df.withColumn("_variance", F.expr(variance)).withColumn("_z", F.expr(f"({numerator}) / sqrt({_positive('_variance')})"))
+    pvalue, logp = normal_two_sided_tail_sql("_z")
+    return staged.withColumns({"pvalue": F.expr(pvalue), "logp": F.expr(logp)}).drop("_variance", "_z")
+
+
 def with_measure(
     df: DataFrame,
     measure: str,

@@ -60,6 +60,7 @@ def merge_delivery(
 
     A delivered row replaces the curated rows of its key only when its
     version is later; rows of an equal version are kept side by side, and a
-    delivery already merged changes nothing.
+    delivery already merged changes nothing. A column that only one of them has
+    is NULL in the other's rows.
     """
-    return latest_versions(curated.unionByName(delivery), key, version_col)
+    return latest_versions(curated.unionByName(delivery, allowMissingColumns=True), key, version_col)

@@ -81,12 +81,13 @@ def subject_incidence(
 def with_reference(sizes: DataFrame, reference, by: Sequence[str] = ()) -> DataFrame:
     """Arm sizes with the reference arm of their group as column ``ref_grp``.
 
-    ``reference`` is an arm label shared by every group, or a DataFrame with
+    ``reference`` is an arm label shared by every group, taken as a value of the
+    arm column's type, or a DataFrame with
     columns (by..., ref_grp) naming each group's reference arm; groups it does
     not name are left out.
     """
-    if isinstance(reference, str):
-        return sizes.withColumn("ref_grp", F.lit(reference))
+    if not isinstance(reference, DataFrame):
+        return sizes.withColumn("ref_grp", F.lit(reference).cast(sizes.schema["arm"].dataType))
     if not by:
         raise ValueError("a table of reference arms needs the group columns it is keyed by")
     refs = reference.select(*by, "ref_grp")
@@ -96,7 +97,7 @@ def with_reference(sizes: DataFrame, reference, by: Sequence[str] = ()) -> DataF
 
 
 def comparison_pairs(
-    sizes: DataFrame, reference, by: Sequence[str] = (), comparison: str | None = None
+    sizes: DataFrame, reference, by: Sequence[str] = (), comparison=None
 ) -> DataFrame:
     """Every comparison arm with its reference arm and both sizes.
 
@@ -110,7 +111,7 @@ def comparison_pairs(
     """
     labelled = with_reference(sizes, reference, by)
     is_ref = F.col("arm") == F.col("ref_grp")
-    compared = ~is_ref if comparison is None else (~is_ref & (F.col("arm") == F.lit(comparison)))
+    compared = ~is_ref if comparison is None else (~is_ref & (F.col("arm") == F.lit(comparison).cast(sizes.schema["arm"].dataType)))
     per_group = labelled.groupBy(*by, "ref_grp").agg(
         F.max(F.when(is_ref, F.col("N"))).alias("N_ref"),
         F.collect_list(F.when(compared, F.struct(F.col("arm").alias("arm"), F.col("N").alias("N")))).alias("_arms"),
@@ -141,17 +142,19 @@ def arm_roles(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def contingency_from_incidence(
+def paired_sums(
     incidence: DataFrame,
     pairs: DataFrame,
+    values: Sequence[str] = ("event",),
     by: Sequence[str] = (),
     within: Sequence[str] = (),
 ) -> DataFrame:
-    """2×2 counts per (by..., within..., comp_grp, stratum) with a + b > 0.
+    """Each value summed for both arms of every pair, per stratum of either.
 
-    ``incidence`` has (by..., within..., strata, arm, event); ``pairs`` comes
+    ``incidence`` has (by..., within..., strata, arm, values...); ``pairs`` comes
     from :func:`comparison_pairs` and is keyed by ``by`` (groups of subjects).
     ``within`` are further keys of the incidence only, such as a data cut.
+    Values of a pair are named ``<value>_comparison`` and ``<value>_ref``.
 
     The incidence is joined once to :func:`arm_roles` on (by..., arm) and
     summed per comparison with one conditional aggregate, which zero-fills a
@@ -167,25 +170,32 @@ def contingency_from_incidence(
         incidence["strata"],
         roles["N_comparison"],
         roles["N_ref"],
-        F.when(~roles["_is_ref"], incidence["event"]).otherwise(F.lit(0)).alias("_a"),
-        F.when(roles["_is_ref"], incidence["event"]).otherwise(F.lit(0)).alias("_b"),
+        *[F.when(~roles["_is_ref"], incidence[v]).otherwise(F.lit(0)).alias(f"{v}_comparison") for v in values],
+        *[F.when(roles["_is_ref"], incidence[v]).otherwise(F.lit(0)).alias(f"{v}_ref") for v in values],
     )
-    return (
-        joined.groupBy(*by, *within, "comp_grp", "ref_grp", "strata", "N_comparison", "N_ref")
-        .agg(F.sum("_a").cast("long").alias("eventN_comparison"), F.sum("_b").cast("long").alias("eventN_ref"))
-        .select(
-            *by,
-            *within,
-            "comp_grp",
-            "ref_grp",
-            "strata",
-            "eventN_comparison",
-            "eventN_ref",
-            (F.col("eventN_comparison") + F.col("eventN_ref")).alias("eventN_total"),
-            "N_comparison",
-            "N_ref",
-            (F.col("N_comparison") + F.col("N_ref")).alias("N_total"),
-        )
+    sums = [F.sum(f"{v}_{side}").cast("long").alias(f"{v}_{side}") for v in values for side in ("comparison", "ref")]
+    return joined.groupBy(*by, *within, "comp_grp", "ref_grp", "strata", "N_comparison", "N_ref").agg(*sums)
+
+
+def contingency_from_incidence(
+    incidence: DataFrame,
+    pairs: DataFrame,
+    by: Sequence[str] = (),
+    within: Sequence[str] = (),
+) -> DataFrame:
+    """2×2 counts per (by..., within..., comp_grp, stratum) with a + b > 0; see :func:`paired_sums`."""
+    return paired_sums(incidence, pairs, ("event",), by, within).select(
+        *by,
+        *within,
+        "comp_grp",
+        "ref_grp",
+        "strata",
+        F.col("event_comparison").alias("eventN_comparison"),
+        F.col("event_ref").alias("eventN_ref"),
+        (F.col("event_comparison") + F.col("event_ref")).alias("eventN_total"),
+        "N_comparison",
+        "N_ref",
+        (F.col("N_comparison") + F.col("N_ref")).alias("N_total"),
     )
 
 
@@ -197,7 +207,7 @@ def contingency_table(
     id_col: str = "USUBJID",
     arm_col: str = "ARM",
     by: Sequence[str] = (),
-    comparison: str | None = None,
+    comparison=None,
     event_filter: Column | None = None,
 ) -> DataFrame:
     """2×2 counts of every comparison arm against the reference arm, per stratum.

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortrisk.functions.formatting import label
 from cohortrisk.operators.sizing import size_checked_broadcast
 from cohortrisk.sources.roles import col, require_columns
 
@@ -110,7 +111,8 @@ def rows_in_strata(table: DataFrame, selection, strata_col: str, large: bool = T
     """Rows of ``table`` whose ``strata_col`` equals a selected stratum.
 
     ``selection`` is a list of strata (pushed to the scan as an ``IN``
-    filter) or a DataFrame whose first column holds strata (a semi join).
+    filter) or a DataFrame whose first column holds strata (a semi join); a
+    numeric column matches strata as comparisons write them.
     Rows keep every column and repeats; a NULL stratum never matches.
 
     When ``table`` is large (a raw event table), a selection DataFrame is
@@ -126,7 +128,7 @@ def rows_in_strata(table: DataFrame, selection, strata_col: str, large: bool = T
         return table.where(col(strata_col).isin(chosen))
     if large:
         chosen = size_checked_broadcast(chosen, BROADCAST_SELECTION_ROWS)
-    return table.join(chosen, table[strata_col] == chosen["strata"], "left_semi")
+    return table.join(chosen, label(table[strata_col], table.schema[strata_col].dataType) == chosen["strata"], "left_semi")
 
 
 def event_listing(events: DataFrame, selection, strata_col: str = "AEBODSYS") -> DataFrame:

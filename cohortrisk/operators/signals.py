@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortrisk.functions.measures import RISK_DIFFERENCE
@@ -25,15 +25,15 @@ def _effect_cutoff(ecutoff: float | None):
     return F.when(F.col("stat") == F.lit(RISK_DIFFERENCE), F.lit(0.0)).otherwise(F.lit(1.0))
 
 
-def classify(stats: DataFrame, pcutoff: float = 0.05, ecutoff: float | None = None) -> DataFrame:
+def classify(stats: DataFrame, pcutoff: float = 0.05, ecutoff: float | None = None, p_col: str = "pvalue") -> DataFrame:
     """Add ``diffexp``: ``UP``/``DOWN`` for significant effects, else ``NO``.
 
-    Significant means ``pvalue < pcutoff``; the direction compares the
+    Significant means that ``p_col`` is below ``pcutoff``; the direction compares the
     estimate with ``ecutoff``, which defaults per row to 0 for a risk
     difference and 1 for a risk ratio. A NULL p-value is ``NO``.
     """
     cut = _effect_cutoff(ecutoff)
-    significant = F.col("pvalue") < F.lit(float(pcutoff))
+    significant = F.col(p_col) < F.lit(float(pcutoff))
     return stats.withColumn(
         "diffexp",
         F.when(significant & (F.col("estimate") >= cut), F.lit("UP"))
@@ -42,6 +42,21 @@ def classify(stats: DataFrame, pcutoff: float = 0.05, ecutoff: float | None = No
     )
 
 
+def adjust_pvalues(stats: DataFrame, within: str = "comp_grp") -> DataFrame:
+    """Add ``adj_pvalue``, the Benjamini-Hochberg adjustment among the rows of each ``within``.
+
+    Calling all rows below a cutoff signals then keeps the expected share of
+    chance findings among them below that cutoff. NULL p-values stay NULL and
+    don't count as tests.
+    """
+    tested = F.col("pvalue").isNotNull()
+    ascending = Window.partitionBy(within, tested).orderBy("pvalue")
+    raised = stats.withColumn("_raised", F.count("pvalue").over(Window.partitionBy(within)) * F.col("pvalue") / F.row_number().over(ascending))
+    # a range frame takes in rows of equal p-value, so they get equal results
+    least = F.min("_raised").over(Window.partitionBy(within).orderBy(F.desc("pvalue")).rangeBetween(Window.unboundedPreceding, 0))
+    return raised.withColumn("adj_pvalue", F.when(tested, least)).drop("_raised")
+
+
 def highlight(stats: DataFrame, highlights) -> DataFrame:
     """Add ``alpha``: 1.0 for rows whose stratum is highlighted, 0.7 otherwise.
 

@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortrisk.functions.formatting import row_description
+from cohortrisk.functions.formatting import label, row_description
 from cohortrisk.functions.measures import resolve_measure, with_measure
 from cohortrisk.operators.approximate import approx_arm_sizes, approx_subject_incidence
 from cohortrisk.operators.incidence import comparison_pairs, contingency_from_incidence, contingency_table
@@ -57,10 +57,12 @@ def finish_comparison(
     """Turn 2×2 counts into a comparison table: measure, score, labels, order.
 
     ``keys`` are leading group columns kept in front of the comparison
-    columns. Rows are ordered by group, comparison arm, descending
-    ``eventN_total`` and stratum.
+    columns. Arms and strata of any type become text. Rows are ordered by group,
+    comparison arm, descending ``eventN_total`` and stratum.
     """
     measure = resolve_measure(measure)
+    texts = {c: label(F.col(c), counts.schema[c].dataType) for c in ("strata", "ref_grp", "comp_grp")}
+    counts = counts.withColumns(texts)
     table = with_measure(counts, measure).withColumn("stat", F.lit(measure))
     if describe:
         table = table.withColumn("tooltip", row_description(corrected))
@@ -77,7 +79,7 @@ def compare_arms(
     reference="Placebo",
     strata_col: str | None = None,
     measure: str = "Risk Ratio",
-    comparison: str | None = None,
+    comparison=None,
     roles: StudyRoles = StudyRoles(),
     by: Sequence[str] = (),
     event_filter: Column | None = None,
@@ -87,8 +89,8 @@ def compare_arms(
 ) -> DataFrame:
     """Compare each arm with the reference arm per stratum.
 
-    ``reference`` is the reference arm label, or a DataFrame (by..., ref_grp)
-    giving each group its own reference arm. ``comparison`` limits the
+    ``reference`` is the reference arm, text or a number like the arm column, or a
+    DataFrame (by..., ref_grp) giving each group its own reference arm. ``comparison`` limits the
     output to one comparison arm; by default every other non-NULL arm is
     compared. ``strata_col`` defaults to the body-system role. ``by`` splits
     subjects into groups compared separately (each in front of the output).
@@ -105,7 +107,7 @@ def compare_arms(
     check_stratum(strata_col, roles.id_col, roles.arm_col)
     require_columns(subjects, [roles.id_col, roles.arm_col, *by], "subject")
     require_columns(events, [roles.id_col, strata_col], "event")
-    if comparison is not None and isinstance(reference, str):
+    if comparison is not None and not isinstance(reference, DataFrame):
         # Only two arms take part: the roster shrinks before the join, and
         # the arm filter reaches the subject scan.
         subjects = subjects.where(col(roles.arm_col).isin(comparison, reference))
@@ -114,7 +116,7 @@ def compare_arms(
     inner = [f"_by{i}" for i in range(len(by))]
     if by:
         subjects = subjects.withColumnsRenamed(dict(zip(by, inner)))
-        if not isinstance(reference, str):
+        if isinstance(reference, DataFrame):
             reference = reference.withColumnsRenamed(dict(zip(by, inner)))
     counts = contingency_table(
         subjects,

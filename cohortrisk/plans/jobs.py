@@ -18,9 +18,8 @@ from cohortrisk.operators.incidence import contingency_table, incidence_pivot, s
 from cohortrisk.plans import timeline
 from cohortrisk.plans.compare import COMPARISON_COLUMNS, approx_compare_arms, compare_arms, frequency_rank
 from cohortrisk.sources.roles import StudyRoles, mapped_events, require_columns
-from cohortrisk.sources.schemas import ADVERSE_EVENTS_SCHEMA
 from cohortrisk.sources.sinks import stage_table
-from cohortrisk.sources.tables import read_adverse_events, read_subjects, read_trial_arms
+from cohortrisk.sources.tables import read_adverse_events, read_country_regions, read_subjects, read_trial_arms
 
 # Reference arm every treatment is compared with.
 REFERENCE_ARM = "Placebo"
@@ -215,6 +214,14 @@ def compare_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_arms(banded, events, REFERENCE_ARM, BODY_SYSTEM, roles=ROLES, by=["AGEGR"])
 
 
+def compare_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comparison within each region; subjects of countries without a region are left out."""
+    subjects, events = _tables(spark, data_dir)
+    regions = read_country_regions(spark, data_dir).select("COUNTRY", "REGION").distinct()
+    placed = subjects.select(ROLES.id_col, ROLES.arm_col, "COUNTRY").join(regions, "COUNTRY")
+    return compare_arms(placed, events, REFERENCE_ARM, BODY_SYSTEM, roles=ROLES, by=["REGION"])
+
+
 def study_reference_arms(trial_arms: DataFrame) -> DataFrame:
     """Reference arm of each study that flags exactly one: (STUDYID, ref_grp)."""
     flagged = trial_arms.where(F.col("REFFL") == F.lit("Y")).select("STUDYID", "ARMCD", "ARM").distinct()
@@ -247,7 +254,7 @@ def compare_curated_events(spark: SparkSession, data_dir: str) -> DataFrame:
     maintained curated table would be, before it is compared.
     """
     subjects, events = _tables(spark, data_dir)
-    curated = stage_table(curation.latest_versions(events), "curated_events", ADVERSE_EVENTS_SCHEMA)
+    curated = stage_table(curation.latest_versions(events), "curated_events")
     return compare_arms(subjects, curated, REFERENCE_ARM, BODY_SYSTEM, roles=ROLES)
 
 
@@ -399,7 +406,8 @@ def comparison_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw event records of the drill-down body systems."""
-    return selection.event_listing(read_adverse_events(spark, data_dir), DRILLDOWN_BODY_SYSTEMS, BODY_SYSTEM)
+    events = read_adverse_events(spark, data_dir, wall_clock=True)
+    return selection.event_listing(events, DRILLDOWN_BODY_SYSTEMS, BODY_SYSTEM)
 
 
 def event_drilldown_by_term(spark: SparkSession, data_dir: str) -> DataFrame:

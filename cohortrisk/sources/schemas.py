@@ -2,9 +2,7 @@
 
 Reading with a declared schema skips schema inference, fixes the column
 types a job relies on, and lets Parquet prune the columns a plan never uses.
-Extra columns present in a file are ignored; columns missing from a file read
-as NULL, so role validation happens against these schemas and the caller's
-DataFrames rather than against raw files.
+Columns that a file has besides these keep the type it gives them.
 """
 
 from __future__ import annotations
@@ -69,4 +67,6 @@ TRIAL_ARMS_SCHEMA = T.StructType(
     ]
 )
 
+COUNTRY_REGIONS_SCHEMA = T.StructType([T.StructField("COUNTRY", T.StringType()), T.StructField("REGION", T.StringType())])
+
 EVENT_COLUMNS = tuple(ADVERSE_EVENTS_SCHEMA.fieldNames())

@@ -52,6 +52,25 @@ def remove_at_exit(spark: SparkSession, path: str) -> None:
     files.deleteOnExit(made)
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` at ``path`` and return the table that was written."""
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def tables_folder(spark: SparkSession, tables_dir: str | None = None) -> str:
+    """Folder for the tables that a job writes beside its result.
+
+    Without ``tables_dir`` it is a new one under the shared folder, which is
+    removed when the application ends.
+    """
+    if tables_dir:
+        return tables_dir.rstrip("/")
+    path = f"{shared_dir(spark)}/tables/{uuid.uuid4().hex}"
+    remove_at_exit(spark, path)
+    return path
+
+
 def stage_table(df: DataFrame, name: str, schema=None) -> DataFrame:
     """Write ``df`` to a fresh folder under the shared folder and read it back.
 
