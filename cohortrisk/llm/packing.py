@@ -64,17 +64,21 @@ def plan_slots(counts: dict[int, int], capacity: int) -> list[tuple[int, int, in
     return runs
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1, id_col: str = "doc_id", text_col: str = "text", control_tokens: bool = True
+) -> DataFrame:
     """The place of every piece of every document in sequences of ``capacity`` ids.
 
     Returns ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``.
     A document is its ids and ``end_id``; null texts count as empty, so each
     row has one piece at least. Only documents longer than ``capacity`` are
-    cut. Rows that share an id are packed separately.
+    cut. Rows that share an id are packed separately. A control token spelled out
+    in a text becomes that token; without ``control_tokens`` it stays text, so that
+    no document can insert one.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end, task = word_ids(tokenizer), end_id.to_bytes(4, "little"), TaskContext.get().partitionId()
+        encoder, end, task = word_ids(tokenizer, control_tokens), end_id.to_bytes(4, "little"), TaskContext.get().partitionId()
         seen: Counter[int] = Counter()
         names = [f.split(" ")[0] for f in _PIECE.split(", ")]
         kinds = [pa.int32() if f.endswith(" int") else pa.int64() for f in _PIECE.split(", ")]

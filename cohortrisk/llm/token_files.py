@@ -30,15 +30,19 @@ ORC_OPTIONS = {
 }
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2, id_col: str = "doc_id", text_col: str = "text") -> None:
+def write_token_files(
+    docs: DataFrame, path: str, tokenizer: str, end_id: int = 2, id_col: str = "doc_id", text_col: str = "text", control_tokens: bool = True
+) -> None:
     """Write ``shard, doc_id, ids`` of every whole text to new ORC files at ``path``.
 
     Each document ends with ``end_id``, also an empty or null one. Rows that
-    share an id are separate documents in no fixed order; null ids come first.
+    share an id are separate documents in no fixed order; null ids come first. A
+    control token spelled out in a text becomes that token; without
+    ``control_tokens`` it stays text, so that no document can insert one.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = word_ids(tokenizer), end_id.to_bytes(4, "little")
+        encoder, end = word_ids(tokenizer, control_tokens), end_id.to_bytes(4, "little")
         for batch in batches:
             for part in (batch.slice(at, 1000) for at in range(0, len(batch), 1000)):
                 ids = [i + end for i in encoder.encode(part["text"].to_pylist())]

@@ -18,7 +18,7 @@ from cohortrisk.llm.tokens import vocabulary, word_ids
 from cohortrisk.llm.toxicity import score_toxicity, train_toxicity
 
 SCHEMA = "doc_id long, text string, source string, length int, task string, total long"
-ODD = [None, "", " \n", "a b", "ab", " a\tb", "é" * 9, "word " * 5000, "\x00", "a\x0bb"]
+ODD = [None, "", " \n", "a b", "ab", " a\tb", "é" * 9, "word " * 5000, "\x00", "a\x0bb", "a <|endoftext|> b"]
 
 
 def table(spark, texts, sources=("s",)):
@@ -27,7 +27,7 @@ def table(spark, texts, sources=("s",)):
 
 
 def token_list(text, end):
-    return [*word_ids(vocabulary()).tokenizer.encode(text or "", add_special_tokens=False).ids, end]
+    return [*Tokenizer.from_file(vocabulary()).encode(text or "", add_special_tokens=False).ids, end]
 
 
 def crc(ids):
