@@ -160,8 +160,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 1500) ->
     return train([bytes(r[1]) for r in rows], toxic) if 0 < toxic.sum() < len(toxic) else None
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel | None, threshold: float = 0.3) -> DataFrame:
-    """``docs`` with ``toxicity`` from 0 to 1 and ``is_toxic``, replacing columns of these names.
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel | None, threshold: float = 0.3, score_col: str = "toxicity", flag_col: str = "is_toxic"
+) -> DataFrame:
+    """``docs`` with ``toxicity`` from 0 to 1 and ``is_toxic``, replacing columns of these names, or under names of your own.
 
     Whole texts count, whatever their length; null and empty ones score 0, as
     does every text without a model.
@@ -172,4 +174,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None, threshold: floa
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series([spread.value.score(t) if spread.value else 0.0 for t in texts], dtype="float64")
 
-    return docs.withColumn("toxicity", score(F.col("text").cast("binary"))).withColumn("is_toxic", F.col("toxicity") >= threshold)
+    return docs.withColumn(score_col, score(F.col("text").cast("binary"))).withColumn(flag_col, F.col(score_col) >= threshold)

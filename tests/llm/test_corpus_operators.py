@@ -7,6 +7,8 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from cohortrisk.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, grow_directory
@@ -14,7 +16,7 @@ from cohortrisk.llm.line_dedup import drop_boilerplate_lines, host, html_text
 from cohortrisk.llm.mixing import choose_exponent, mix_documents, mixing_plan
 from cohortrisk.llm.packing import pack_documents, plan_slots
 from cohortrisk.llm.token_files import read_documents, token_spans, write_token_files
-from cohortrisk.llm.tokens import vocabulary, word_ids
+from cohortrisk.llm.tokens import vocabulary
 from cohortrisk.llm.toxicity import score_toxicity, train_toxicity
 
 SCHEMA = "doc_id long, text string, source string, length int, task string, total long"
@@ -181,7 +183,38 @@ def test_empty_tables(spark, tmp_path):
     assert score_toxicity(df, None).collect() == []
 
 
-def test_pipeline(spark, sf0001):
-    documents = spark.read.parquet(f"{sf0001}/documents.parquet")
-    packed = corpus_pipeline.run(spark, sf0001)
-    assert 0 < packed.select("doc_id").distinct().count() < documents.count()
+def shingle_set(text):
+    words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
+    return {tuple(words[i : i + 5]) for i in range(len(words) - 4)} or ({tuple(words)} if words else set())
+
+
+def test_documents_through_every_stage(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").withColumn("toxicity", F.lit("own"))
+    labels = {r.doc_id: r.toxic for r in spark.read.parquet(f"{sf0001}/labels.parquet").collect()}
+    stages, texts = [docs], {r.doc_id: r.text for r in docs.collect()}
+    for name, stage in corpus_pipeline.STAGES:
+        stages.append(corpus_pipeline.stage_table(stage(spark, stages[-1], sf0001), name.replace(" ", "-")))
+    clean, single, different, mixed, packed = ({r.doc_id for r in s.collect()} for s in stages[1:])
+    assert all(s.columns == docs.columns for s in stages[1:-1])
+    assert {r.toxicity for r in stages[4].select("toxicity").distinct().collect()} == {"own"}
+
+    caught = [labels.get(d) for d in texts.keys() - clean]
+    assert caught.count(1) > 0.8 * sum(labels.get(d) == 1 for d in texts) and caught.count(0) < 0.02 * len(texts)
+    plain = {d: re.sub(r"[\x20\x09-\x0D]", "", texts[d] or "") for d in clean}
+    assert len(single) == len(set(plain.values())) and {plain[d] for d in single} == set(plain.values())
+    sets = {d: shingle_set(texts[d]) for d in single}
+    linked = defaultdict(set)
+    for a in sets:
+        for b in sets:
+            if a < b and 10 * len(sets[a] & sets[b]) >= 8 * len(sets[a] | sets[b]) > 0:
+                linked[a].add(b)
+                linked[b].add(a)
+    assert all(not linked[d] & different for d in different)
+    assert all(linked[d] for d in single - different)
+    assert mixed == different == packed
+    lengths = {d: len(token_list(texts[d], 1)) for d in packed}
+    copies = Counter(r.doc_id for r in stages[4].collect())
+    totals = Counter()
+    for r in stages[5].collect():
+        totals[r.doc_id] += r.length
+    assert totals == {d: n * lengths[d] for d, n in copies.items()}
