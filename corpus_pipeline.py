@@ -20,7 +20,8 @@ from cohortrisk.sources.sinks import stage_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a model of the labelled ones doesn't find toxic."""
     model = train_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_toxicity(docs, model).where("not is_toxic").select(docs.columns)
+    scored = score_toxicity(docs, model, score_col="__toxicity", flag_col="__is_toxic")
+    return scored.where("not __is_toxic").drop("__toxicity", "__is_toxic")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
