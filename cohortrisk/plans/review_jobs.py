@@ -8,14 +8,16 @@ under ``tables_dir``, or for the length of the session if none is given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cohortrisk.operators import exposure, roster, signals, summary
+from cohortrisk.operators import coding, curation, exposure, onset, roster, signals, sites, summary, term_signals
+from cohortrisk.plans import records
 from cohortrisk.plans.compare import compare_arms
 from cohortrisk.plans.jobs import BODY_SYSTEM, REFERENCE_ARM, TERM
 from cohortrisk.plans.pooled import compare_pooled
 from cohortrisk.plans.review import monthly_review
 from cohortrisk.plans.saved import SavedComparison, run_saved
-from cohortrisk.sources.sinks import stage_table, tables_folder, write_table
+from cohortrisk.sources.sinks import stage_table, tables_folder, write_table, written
 from cohortrisk.sources.tables import read_adverse_events, read_subjects, read_trial_arms
 
 # Comparisons that the review repeats: the main screen, the planned contrast of
@@ -25,6 +27,8 @@ SAVED_COMPARISONS = (
     SavedComparison("codes", 0, 3, strata_col="AEPTCD", measure="Risk Difference", arm_col="ARMN"),
     SavedComparison("active", "Active Control", strata_col=TERM),
 )
+# Dose in mg of the arms that make up the dose range.
+DOSES = {REFERENCE_ARM: 0, "Zelvatide 5 mg": 5, "Zelvatide 10 mg": 10, "Zelvatide 20 mg": 20}
 
 
 def adverse_event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,3 +72,63 @@ def run_saved_comparisons(spark: SparkSession, data_dir: str, tables_dir: str |
     """The review's saved comparisons; writes the event records behind each one's signals."""
     subjects, events = read_subjects(spark, data_dir), read_adverse_events(spark, data_dir)
     return run_saved(subjects, events, SAVED_COMPARISONS, tables_folder(spark, tables_dir))
+
+
+def event_onset_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each arm's subjects with a first event per body system by each treatment day."""
+    return onset.onset_curves(onset.onset_table(read_subjects(spark, data_dir), read_adverse_events(spark, data_dir)))
+
+
+def compare_event_onset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every arm against the reference arm by how soon first events occur."""
+    table = onset.onset_table(read_subjects(spark, data_dir), read_adverse_events(spark, data_dir))
+    return signals.classify(onset.compare_onset(stage_table(table, "onset"), REFERENCE_ARM), ecutoff=1.0)
+
+
+def dose_trend_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preferred terms whose risk rises or falls with the dose."""
+    trend = term_signals.dose_trend(read_subjects(spark, data_dir), read_adverse_events(spark, data_dir), DOSES, TERM)
+    return signals.classify(trend, ecutoff=0.0)
+
+
+def shrunken_term_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk ratios of preferred terms, steadied by those of their body system."""
+    return term_signals.shrunken_ratios(stage_table(adverse_event_summary(spark, data_dir), "event-summary"), REFERENCE_ARM)
+
+
+def site_reporting_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sites that report unusually few or many events for their time on treatment."""
+    found = sites.site_reporting(read_subjects(spark, data_dir), read_adverse_events(spark, data_dir))
+    return signals.classify(found.withColumn("estimate", F.col("ratio")), ecutoff=1.0).drop("estimate")
+
+
+def suggest_event_codes(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
+    """A preferred term for each uncoded wording; writes the uncoded records with it to ``uncoded_events``."""
+    latest = stage_table(curation.latest_versions(read_adverse_events(spark, data_dir)), "curated_events")
+    worded = coding.with_wording(latest)
+    suggestions = stage_table(coding.code_suggestions(worded), "suggestions")
+    offered = suggestions.select("wording", "suggested_term", "n_agree")
+    write_table(worded.where("AEDECOD is null").join(offered, "wording", "left"), f"{tables_folder(spark, tables_dir)}/uncoded_events")
+    return suggestions
+
+
+def _records_and_roster(spark: SparkSession, data_dir: str, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    subjects = read_subjects(spark, data_dir)
+    latest = written(curation.latest_versions(read_adverse_events(spark, data_dir)), f"{folder}/curated_events")
+    checked = roster.checked_roster(subjects, read_trial_arms(spark, data_dir))
+    return latest, subjects, stage_table(roster.clean_roster(checked), "roster")
+
+
+def analysis_ready_events(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
+    """The analysis event table; writes it, the curated records and those set aside with the reason."""
+    folder = tables_folder(spark, tables_dir)
+    latest, subjects, clean = _records_and_roster(spark, data_dir, folder)
+    checked = stage_table(records.checked_records(latest, clean), "checked-records")
+    write_table(checked.where("reason is not null").drop("ARM"), f"{folder}/events_set_aside")
+    return written(records.analysis_events(checked.where("reason is null"), subjects), f"{folder}/analysis_events")
+
+
+def serious_event_narratives(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
+    """One event history for each subject who died or had a serious event; writes the curated records."""
+    latest, subjects, clean = _records_and_roster(spark, data_dir, tables_folder(spark, tables_dir))
+    return records.serious_narratives(latest, subjects, clean)

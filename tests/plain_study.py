@@ -83,3 +83,27 @@ def clean_roster(study: Study) -> dict:
     for s in study.subjects:
         listed[s["USUBJID"]].add((s["STUDYID"], s["ARMCD"]))
     return {i: (*(pair := next(iter(pairs))), design[pair]) for i, pairs in listed.items() if len(pairs) == 1 and next(iter(pairs)) in design}
+
+
+def periods(study: Study, *key: str) -> dict:
+    """First and last treatment day by ``key`` columns, from all rows."""
+    dates = defaultdict(lambda: ([], []))
+    for s in study.subjects:
+        for k, c in enumerate(("TRTSDT", "TRTEDT")):
+            if s[c] is not None and all(s[x] is not None for x in key):
+                dates[tuple(s[x] for x in key)][k].append(s[c])
+    return {k: (min(a), max(b)) for k, (a, b) in dates.items() if a and b and min(a) <= max(b)}
+
+
+def first_events(study: Study, treated: dict, column: str = "AEBODSYS") -> dict:
+    """First event within treatment by stratum, arm and subject."""
+    records, first = defaultdict(list), {}
+    for e in study.adverse_events:
+        if e[column] is not None and e["ASTDT"] is not None:
+            records[e["USUBJID"]].append((e[column], e["ASTDT"]))
+    for (arm, subject), (start, end) in treated.items():
+        for stratum, date in records[subject]:
+            if start <= date <= end:
+                key = stratum, arm, subject
+                first[key] = min(first.get(key, date), date)
+    return first

@@ -15,7 +15,7 @@ from cohortrisk.plans import jobs, review_jobs
 from cohortrisk.plans.compare import compare_arms
 from cohortrisk.plans.pooled import compare_pooled
 from cohortrisk.plans.saved import SavedComparison, compare_saved, load_settings
-from plain_study import Study, affected, arms_of, classed, clean_roster, latest_records, p_value, ratio_test, two_by_two
+from plain_study import Study, affected, arms_of, classed, clean_roster, first_events, latest_records, p_value, periods, ratio_test, two_by_two
 from rowmatch import diff_rows
 from study_fixture import frames
 
@@ -84,26 +84,9 @@ def test_one_study_pools_to_the_plain_comparison(spark):
     same(pooled.select(columns), [tuple(r) for r in compare_arms(subjects, events, "Control").select(columns).collect()])
 
 
-def periods(study: Study) -> dict:
-    dates = defaultdict(lambda: ([], []))
-    for s in study.subjects:
-        for k, c in enumerate(("TRTSDT", "TRTEDT")):
-            if s["ARM"] is not None and s[c] is not None:
-                dates[s["ARM"], s["USUBJID"]][k].append(s[c])
-    return {key: (min(a), max(b)) for key, (a, b) in dates.items() if a and b and min(a) <= max(b)}
-
-
 def test_exposure_rates(spark, folder, study):
-    treated, first = periods(study), {}
-    records = defaultdict(list)
-    for e in study.adverse_events:
-        if e["AEBODSYS"] is not None and e["ASTDT"] is not None:
-            records[e["USUBJID"]].append((e["AEBODSYS"], e["ASTDT"]))
-    for (arm, subject), (start, end) in treated.items():
-        for stratum, date in records[subject]:
-            if start <= date <= end:
-                key = stratum, arm, subject
-                first[key] = min(first.get(key, date), date)
+    treated = periods(study, "ARM", "USUBJID")
+    first = first_events(study, treated)
     rates = {}
     for stratum in {k[0] for k in first}:
         for arm in {k[0] for k in treated}:
