@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortrisk.llm.components import connected_components
+from cohortrisk.llm.row_ids import ROW_ID, ids_differ, in_row_ids
 from cohortrisk.llm.words import mix
 from cohortrisk.sources.sinks import stage_table
 
@@ -135,8 +136,13 @@ def near_duplicate_embeddings(
     linked with it, the smallest id reachable by links, and whether that is
     its own. Vectors with a null label, and those that are null, empty, zero
     or hold null or non-finite components, link with nothing. Equal vectors
-    are compared as one.
+    are compared as one. Rows that share an id, or have none, are separate; one
+    of a group is kept.
     """
+    if not ids_differ(embeddings, id_col):
+        return in_row_ids(
+            embeddings, lambda rows: near_duplicate_embeddings(rows, min_cosine, ROW_ID, vector_col, label_col), ["vec_id", "component_id"], id_col, vector_col
+        )
     vector = F.col(vector_col)
     usable = (
         F.col(label_col).isNotNull()

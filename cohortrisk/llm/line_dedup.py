@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 #: Parts of a page that hold no text to read.
 HIDDEN = r"(?is)<script\b.*?</script>|<style\b.*?</style>|<!--.*?-->"
+#: Pages of a host that one task cleans, about; a larger host is dealt out.
+HOST_PAGES = 10_000
 #: Tags that stand within a line; all others end it.
 WITHIN_LINES = "a|abbr|b|code|em|i|small|span|strong|sub|sup|u"
 
@@ -42,14 +44,20 @@ def drop_boilerplate_lines(pages: DataFrame, max_ratio: float = 0.2, min_pages:
     on_pages = split.where("host is not null").select("host", F.explode(F.array_distinct("lines")).alias("line"))
     totals = split.where("host is not null").groupBy("host").agg(F.count("*").alias("pages"))
     often = on_pages.groupBy("host", F.xxhash64("line").alias("line")).agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
-    # at most (lines of an average page) / max_ratio lines for each host
+    # at most (lines of an average page) / max_ratio lines for each host, repeated for each part of a large one
+    parts = F.ceil(F.col("pages") / HOST_PAGES).cast("int")
     boilerplate = (
         often.join(totals, "host").where(F.col("n") > max_ratio * F.col("pages"))
-        .groupBy(F.col("host").alias("of_host")).agg(F.collect_list("line").alias("boilerplate"))
+        .groupBy(F.col("host").alias("of_host"), parts.alias("parts")).agg(F.collect_list("line").alias("boilerplate"))
+        .select("of_host", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("of_part"), "boilerplate")
     )
+    # at most one row for every HOST_PAGES pages
+    large = F.broadcast(totals.where(F.col("pages") > HOST_PAGES).select(F.col("host").alias("large"), parts.alias("parts")))
+    split = split.join(large, F.col("host") == F.col("large"), "left")
+    split = split.withColumn("part", F.pmod(F.xxhash64("page_id", "lines"), F.coalesce("parts", F.lit(1))).cast("int"))
     left = F.filter("lines", lambda line: ~F.coalesce(F.array_contains("boilerplate", F.xxhash64(line)), F.lit(False)))
     return (
-        split.join(boilerplate, F.col("host") == F.col("of_host"), "left")
+        split.join(boilerplate, (F.col("host") == F.col("of_host")) & (F.col("part") == F.col("of_part")), "left")
         .select("page_id", "host", F.size("lines").alias("n_lines"), left.alias("left"))
         .select("page_id", "host", "n_lines", (F.col("n_lines") - F.size("left")).alias("n_dropped"), F.array_join("left", "\n").alias("text"))
     )

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortrisk.llm.components import connected_components
-from cohortrisk.llm.row_ids import ROW_ID, with_row_ids
+from cohortrisk.llm.row_ids import ROW_ID, ids_differ, in_row_ids, with_row_ids
 from cohortrisk.llm.words import hash_words, mix, shingles
 from cohortrisk.sources.sinks import stage_table
 
@@ -162,8 +162,11 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80, id_col: st
     words have none and link with nothing. Texts link when the shared n-grams
     are ``percent`` of all n-grams of both, or more. Returns ``doc_id,
     n_shingles, component_id`` for each row: the size of the set and the
-    smallest id reachable by links. Ids must be unique integers.
+    smallest id reachable by links. Rows that share an id, or have none, are
+    separate texts; those without come last.
     """
+    if not ids_differ(docs, id_col):
+        return in_row_ids(docs, lambda rows: similar_texts(rows, width, percent, ROW_ID, text_col), ["doc_id", "component_id"], id_col, text_col)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     slices = size // (6 * SLICE) + 1

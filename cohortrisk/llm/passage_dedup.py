@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortrisk.llm.row_ids import ROW_ID, ids_differ, in_row_ids
 from cohortrisk.llm.words import mix, powers
 from cohortrisk.sources.sinks import stage_table
 
@@ -237,7 +238,10 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, id_col: str = "
 
     Returns ``doc_id, n_bytes, n_removed, n_spans, kept`` for each row; ``kept``
     is the UTF-8 text that remains, as bytes since a cut may split a character.
+    Rows that share an id, or have none, are separate texts.
     """
+    if not ids_differ(docs, id_col):
+        return in_row_ids(docs, lambda rows: remove_repeated_passages(rows, length, ROW_ID, text_col), ["doc_id"], id_col, text_col)
     spans = stage_table(repeated_passages(docs, length, id_col, text_col), "repeats")
     spans = spans.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
 

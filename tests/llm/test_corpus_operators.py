@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from cohortrisk.llm import line_dedup
+from cohortrisk.llm.embedding_dedup import near_duplicate_embeddings
 from cohortrisk.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, grow_directory
 from cohortrisk.llm.line_dedup import drop_boilerplate_lines, host, html_text
 from cohortrisk.llm.mixing import choose_exponent, mix_documents, mixing_plan
+from cohortrisk.llm.ngram_join import similar_texts
 from cohortrisk.llm.packing import pack_documents, plan_slots
+from cohortrisk.llm.passage_dedup import remove_repeated_passages
 from cohortrisk.llm.token_files import read_documents, token_spans, write_token_files
 from cohortrisk.llm.tokens import vocabulary
 from cohortrisk.llm.toxicity import score_toxicity, train_toxicity
@@ -154,6 +158,40 @@ def test_lines_of_small_sites(spark):
     assert found == {page: text if host == "s1" else text.split("\n")[1] for page, host, text in rows}
 
 
+@pytest.mark.parametrize("host_pages", [line_dedup.HOST_PAGES, 7])
+def test_lines_of_sites_match_plain_counts(spark, host_pages, monkeypatch):
+    monkeypatch.setattr(line_dedup, "HOST_PAGES", host_pages)
+    r = random.Random(2)
+    rows = []
+    for page in range(300):  # made-up pages, half of them on one host
+        lines = [r.choice([f" L{r.randint(0, 12)} ", f"only {page}", "", f"rare {r.randint(0, 90)}"]) for _ in range(r.randint(0, 9))]
+        rows.append((page, r.choice(["big", f"h{page % 25}"]), "\n".join(lines)))
+    on, pages = defaultdict(set), Counter(h for _, h, _ in rows)
+    for page, name, text in rows:
+        for line in text.split("\n"):
+            on[name, line.strip()].add(page)
+    expected = {}
+    for page, name, text in rows:
+        lines = [line.strip() for line in text.split("\n") if line.strip()]
+        left = [line for line in lines if not (len(on[name, line]) >= 2 and len(on[name, line]) > 0.2 * pages[name])]
+        expected[page] = (name, len(lines), len(lines) - len(left), "\n".join(left))
+    found = drop_boilerplate_lines(spark.createDataFrame(rows, "page_id long, host string, text string")).collect()
+    assert len(found) == len(rows) and {r[0]: tuple(r)[1:] for r in found} == expected
+
+
+def test_missing_and_repeated_ids(spark):
+    passage = " ".join(f"word{i}" for i in range(100))
+    rows = [(None, passage), (7, passage), (7, "alone here"), (None, "other"), (9, passage + " more")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    linked = similar_texts(docs).collect()
+    assert Counter((r.doc_id, r.component_id) for r in linked) == {(7, 7): 2, (None, 7): 1, (9, 7): 1, (None, None): 1}
+    cut = remove_repeated_passages(docs).collect()
+    assert Counter((r.doc_id, r.n_removed > 0) for r in cut) == {(None, True): 1, (7, True): 1, (7, False): 1, (None, False): 1, (9, True): 1}
+    vectors = spark.createDataFrame([(None, [1.0, 0.0], 1), (3, [1.0, 0.0], 1), (3, [0.0, 1.0], 1)], "vec_id long, embedding array<double>, label int")
+    found = near_duplicate_embeddings(vectors).collect()
+    assert Counter((r.vec_id, r.n_links, r.component_id, r.kept) for r in found) == {(None, 1, 3, False): 1, (3, 1, 3, True): 1, (3, 0, 3, True): 1}
+
+
 def test_toxicity_of_unseen_documents(spark):
     # made-up insults, also misspelt
     r, bad = random.Random(0), ["blockhead", "nitwit", "dunderhead"]
