@@ -149,7 +149,6 @@ def hard_negatives(
     close = stage_table(_ranked(found, ["anchor"], positives), "positives")
     windows = close.groupBy("anchor").agg(F.array_sort(F.collect_list(F.struct("rank", "score"))).alias("positives"))  # a few for each anchor
     windows = chosen.join(windows, F.col("row") == F.col("anchor")).select("row", "label", "vector", F.col("positives.score").alias("scores"))
-    windows = stage_table(windows, "windows")
 
     def best_in_windows(left: pa.Table, right: pa.Table) -> pa.Table:
         points, vectors, own, labels, names, places = _sides(left, right)

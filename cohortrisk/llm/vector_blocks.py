@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortrisk.sources.sinks import stage_table
+
 #: Most queries and most rows that one task compares at a time.
 QUERIES, ROWS = 512, 32768
 
@@ -50,6 +52,8 @@ def compare_in_blocks(queries: DataFrame, rows: DataFrame, compare: Callable[[pa
     deals them out evenly, whatever their ids and vectors. Blocks have bounded
     size, and there is one for each core at least.
     """
+    # a table of its own: Spark confuses the columns of two sides that come from one
+    queries = stage_table(queries, "queries")
     cores = rows.sparkSession.sparkContext.defaultParallelism
     many = {"query_block": max(1, -(-queries.count() // QUERIES)), "row_block": max(cores, -(-rows.count() // ROWS))}
 

@@ -83,7 +83,9 @@ def test_hard_negatives_match_plain_arithmetic(spark):
         for s, positive, _ in [x for x in scores if x[2] == topic][:5]:
             window = [x for x in scores if x[2] != topic and -80 * s <= -100 * x[0] <= -100 * s]
             expected |= {(anchor, positive, rank, i, -s, -t) for rank, (t, i, _) in enumerate(window[:5], 1)}
-    found = hard_negatives(spark.createDataFrame(rows, SCHEMA).repartition(3), F.col("vec_id") % 10 == 0).collect()
+    mined = hard_negatives(spark.createDataFrame(rows, SCHEMA).repartition(3), F.col("vec_id") % 10 == 0)
+    assert mined.count() == len(expected)
+    found = mined.collect()
     assert len(found) == len(expected) and {tuple(r) for r in found} == expected
 
 
@@ -106,7 +108,9 @@ def test_nearest_rows_match_plain_arithmetic(spark, scale):
     for query in (i for i in points if i % 25 == 0):
         best = sorted((-dot(points[query], v), i) for i, v in points.items() if i != query)[:10]
         expected |= {(query, rank, i, -s) for rank, (s, i) in enumerate(best, 1)}
-    found = nearest_rows(spark.createDataFrame(rows, SCHEMA).repartition(3), F.col("vec_id") % 25 == 0, scale=scale).collect()
+    nearest = nearest_rows(spark.createDataFrame(rows, SCHEMA).repartition(3), F.col("vec_id") % 25 == 0, scale=scale)
+    assert nearest.count() == len(expected)  # counting reads no column of the result
+    found = nearest.collect()
     assert len(found) == len(expected) and {tuple(r) for r in found} == expected
 
 
