@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortrisk.operators.incidence import event_arm, same_subject
 from cohortrisk.operators.study import arm_members
 from cohortrisk.sources.roles import check_stratum, col, require_columns
 
@@ -58,7 +59,7 @@ def approx_subject_incidence(
     require_columns(events, [id_col, strata_col], "event")
     members = arm_members(subjects, id_col, arm_col, by)
     coded = events.where(col(strata_col).isNotNull()).select(
-        col(id_col).alias("_eid"), col(strata_col).alias("strata")
+        col(id_col).alias("_eid"), col(strata_col).alias("strata"), *event_arm(events, arm_col)
     )
-    joined = coded.join(members, coded["_eid"].eqNullSafe(members["_sid"]))
+    joined = coded.join(members, same_subject(members, coded))
     return joined.groupBy(*by, "strata", "arm").agg(approx_subjects(F.col("_eid"), rsd).alias("subjects_est"))

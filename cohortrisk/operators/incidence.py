@@ -34,22 +34,33 @@ def subject_strata(
     strata_col: str,
     id_col: str = "USUBJID",
     event_filter: Column | None = None,
-    extra: Sequence[str] = (),
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
     """Distinct (subject id, stratum, extra...) of the counted events.
 
     Output columns ``_eid``, ``strata`` and ``extra...``. Events with a NULL
     stratum or failing ``event_filter`` are not counted.
     """
-    require_columns(events, [id_col, strata_col, *extra], "event")
+    require_columns(events, [id_col, strata_col], "event")
     kept = events.where(col(strata_col).isNotNull())
     if event_filter is not None:
         kept = kept.where(event_filter)
     return kept.select(
-        col(id_col).alias("_eid"), col(strata_col).alias("strata"), *[col(c) for c in extra]
+        col(id_col).alias("_eid"), col(strata_col).alias("strata"), *extra
     ).distinct()
 
 
+def event_arm(events: DataFrame, arm_col: str) -> list[Column]:
+    """The arm that events are recorded under, as ``_earm``, if the table carries it."""
+    return [col(arm_col).alias("_earm")] if arm_col in events.columns else []
+
+
+def same_subject(members: DataFrame, pairs: DataFrame) -> list[Column]:
+    """Join condition of arm members and event pairs: the id and, where events carry one, the arm."""
+    cond = [members["_sid"].eqNullSafe(pairs["_eid"])]
+    return cond + [members["arm"].eqNullSafe(pairs["_earm"])] if "_earm" in pairs.columns else cond
+
+
 def subject_incidence(
     subjects: DataFrame,
     events: DataFrame,
@@ -68,13 +79,8 @@ def subject_incidence(
     """
     check_stratum(strata_col, id_col, arm_col)
     members = arm_members(subjects, id_col, arm_col, by)
-    carries_arm = arm_col in events.columns
-    pairs = subject_strata(events, strata_col, id_col, event_filter, [arm_col] if carries_arm else [])
-    cond = [members["_sid"].eqNullSafe(pairs["_eid"])]
-    if carries_arm:
-        pairs = pairs.withColumnRenamed(arm_col, "_earm")
-        cond = [members["_sid"].eqNullSafe(pairs["_eid"]), members["arm"].eqNullSafe(pairs["_earm"])]
-    joined = members.join(pairs, cond)
+    pairs = subject_strata(events, strata_col, id_col, event_filter, event_arm(events, arm_col))
+    joined = members.join(pairs, same_subject(members, pairs))
     return joined.groupBy(*by, "strata", "arm").agg(F.count(F.lit(1)).alias("event"))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortrisk.functions.measures import resolve_measure
-from cohortrisk.operators.incidence import comparison_pairs, contingency_from_incidence
+from cohortrisk.operators.incidence import comparison_pairs, contingency_from_incidence, event_arm, same_subject
 from cohortrisk.operators.signals import classify
 from cohortrisk.operators.study import arm_members, arm_sizes
 from cohortrisk.plans.compare import finish_comparison
@@ -47,15 +47,16 @@ def incidence_by_cut(
     """
     check_stratum(strata_col, roles.id_col, roles.arm_col)
     require_columns(events, [roles.id_col, strata_col, load_col], "event")
+    own_arm = event_arm(events, roles.arm_col)
     first_seen = (
         events.where(col(strata_col).isNotNull())
-        .select(col(roles.id_col).alias("_eid"), col(strata_col).alias("strata"), load_date(load_col).alias("_cut"))
-        .groupBy("_eid", "strata")
+        .select(col(roles.id_col).alias("_eid"), col(strata_col).alias("strata"), load_date(load_col).alias("_cut"), *own_arm)
+        .groupBy("_eid", "strata", *["_earm" for _ in own_arm])
         .agg(F.min("_cut").alias("first_cut"))
     )
     members = arm_members(subjects, roles.id_col, roles.arm_col)
     new_subjects = (
-        members.join(first_seen, members["_sid"].eqNullSafe(first_seen["_eid"]))
+        members.join(first_seen, same_subject(members, first_seen))
         .groupBy("strata", "arm", "first_cut")
         .agg(F.count(F.lit(1)).alias("_new"))
     )

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortrisk.functions.measures import RISK_RATIO, resolve_measure
-from cohortrisk.operators.incidence import comparison_pairs, contingency_from_incidence
+from cohortrisk.operators.incidence import comparison_pairs, contingency_from_incidence, event_arm, same_subject
 from cohortrisk.operators.study import arm_members, arm_sizes
 from cohortrisk.plans.compare import finish_comparison
 from cohortrisk.sources.roles import StudyRoles, check_stratum, col
@@ -66,11 +66,11 @@ def streaming_incidence(
     check_stratum(strata_col, roles.id_col, roles.arm_col)
     pairs = (
         events.where(col(strata_col).isNotNull())
-        .select(col(roles.id_col).alias("_eid"), col(strata_col).alias("strata"))
-        .dropDuplicates(["_eid", "strata"])
+        .select(col(roles.id_col).alias("_eid"), col(strata_col).alias("strata"), *event_arm(events, roles.arm_col))
+        .dropDuplicates()
     )
     members = arm_members(subjects, roles.id_col, roles.arm_col)
-    joined = pairs.join(members, pairs["_eid"].eqNullSafe(members["_sid"]))
+    joined = pairs.join(members, same_subject(members, pairs))
     return joined.groupBy("strata", "arm").agg(F.count(F.lit(1)).alias("event"))
 
 
