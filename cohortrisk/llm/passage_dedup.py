@@ -2,16 +2,18 @@
 
 Two equal stretches of text also agree on their smallest ``GRAM``-byte hash, so
 each stretch is filed under that hash, its anchor. Only stretches whose anchor
-occurs again can be repeated. Their text is gathered by anchor and put in order
-by a two-stage suffix sort: suffixes smaller than their successor are sorted
+occurs again can be repeated. Stretches that are equal throughout, found by a
+128-bit hash, stand for each other, so a passage with very many copies is one
+piece of text. Different pieces are gathered by anchor and put in order by a
+two-stage suffix sort: suffixes smaller than their successor are sorted
 directly, all others follow from them in one scan of the buckets of first
 bytes. Neighbours in that order with a long enough common prefix are repeats.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -31,16 +33,17 @@ SORTED = 1 << 20
 BLOCK = 20_000
 
 
-def anchors(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
+def anchors(texts: list[bytes], length: int) -> tuple:
     """Runs of stretches of ``length`` bytes with the same anchor.
 
     Returns the text's number, the first start, the number of starts, the
-    anchor and a hash of the bytes of each run. Texts together hold ``PART`` bytes at most.
+    anchor and a hash of all bytes of each run. Texts together hold ``PART`` bytes at most.
     """
-    data = np.frombuffer(b"".join(texts), np.uint8)
+    joined = memoryview(b"".join(texts))
+    data = np.frombuffer(joined, np.uint8)
     ends = np.cumsum([len(t) for t in texts], dtype=np.int64)
     if len(data) < length:
-        return (np.zeros(0, np.int64),) * 5
+        return (*(np.zeros(0, np.int64),) * 4, [])
     power, inverse = powers(PART)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(mix(np.arange(1, 257, dtype=np.uint64))[data] * power[: len(data)], out=sums[1:])
@@ -61,8 +64,9 @@ def anchors(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     first, number = first[inside[first]], number[inside[first]]
     begin = np.concatenate([[0], ends[:-1]])
     anchor = grams[(least[first] & place).astype(np.int64)]
-    content = mix((sums[first + number + length - 1] - sums[first]) * inverse[first]) + number.astype(np.uint64)
-    return text[first], first - begin[text[first]], number, anchor.view(np.int64), content.view(np.int64)
+    spans = zip(first.tolist(), (first + number + length - 1).tolist(), strict=True)
+    content = [blake2b(joined[start:end], digest_size=16).digest() for start, end in spans]
+    return text[first], first - begin[text[first]], number, anchor.view(np.int64), content
 
 
 def suffix_order(text: bytes, wanted: np.ndarray, depth: int) -> np.ndarray:
@@ -107,7 +111,7 @@ def suffix_order(text: bytes, wanted: np.ndarray, depth: int) -> np.ndarray:
     return order[wanted[order]]
 
 
-def repeated_starts(pieces: list[bytes], length: int) -> list[np.ndarray]:
+def repeated_starts(pieces: Sequence[bytes], length: int) -> list[np.ndarray]:
     """For each piece, whether the ``length`` bytes from each start also start elsewhere in the pieces."""
     if not pieces:
         return []
@@ -147,65 +151,55 @@ def _runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordB
         yield run(held)
 
 
-_PIECE = "anchor long, low int, high int, piece binary, docs array<long>, starts array<long>"
+_PIECE = "anchor long, low int, high int, doc_id long, start long, piece binary"
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], length: int, block: int) -> Iterator[pa.RecordBatch]:
-    """The text of each run, once for all equal ones of a batch."""
+    """The text of each run, for each pair of blocks that it is compared in."""
+
+    def packed(rows):
+        kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
+        columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
+        return pa.record_batch(columns, [f.split(" ")[0] for f in _PIECE.split(", ")])
+
+    rows, size = [], 0
     for batch in batches:
-        for part in (batch.slice(at, 500) for at in range(0, len(batch), 500)):
-            found: dict[tuple, tuple[list, list]] = {}
-            for doc, text, runs in zip(*(part[c].to_pylist() for c in ("doc_id", "text", "runs")), strict=True):
-                for run in runs:
-                    piece = text[run["start"] : run["start"] + run["number"] + length - 1]
-                    blocks = -(-run["pieces"] // block)
-                    own = doc % blocks
-                    for other in range(blocks):
-                        docs, starts = found.setdefault((run["anchor"], min(own, other), max(own, other), piece), ([], []))
-                        docs.append(doc)
-                        starts.append(run["start"])
-            rows = [(*key, *value) for key, value in found.items()]
-            kinds = (pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()))
-            if rows:
-                columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
-                yield pa.record_batch(columns, [f.split(" ")[0] for f in _PIECE.split(", ")])
+        for doc, text, runs in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "runs")), strict=True):
+            for run in runs:
+                start = run["start"]
+                piece = text[start : start + run["number"] + length - 1]
+                blocks = -(-run["pieces"] // block)
+                own = (doc + start) % blocks
+                rows += [(run["anchor"], min(own, other), max(own, other), doc, start, piece) for other in range(blocks)]
+                size += blocks * len(piece)
+                if size > PART:
+                    yield packed(rows)
+                    rows, size = [], 0
+    if rows:
+        yield packed(rows)
 
 
 def _repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Spans of repeated text, from pieces in order of their anchors."""
+    """Spans of repeated text, from different pieces in order of their anchors."""
 
     def spans(held):
-        places: dict[tuple, list] = {}
-        for group, piece, docs, starts in held:
-            places.setdefault((group, piece), []).append((docs, starts))
-        pieces = Counter(group for group, _ in places)
-        # a stretch that repeats within one piece has two anchors there, and so two pieces
-        compared = [key for key in places if pieces[key[0]] > 1]
-        found = dict(zip(compared, repeated_starts([p for _, p in compared], length), strict=True))
+        docs, starts, pieces = zip(*held, strict=True)
         out = []
-        for key, own in places.items():
-            copied = sum(len(d) for d, _ in own) > 1
-            flags = np.full(len(key[1]) - length + 1, copied) if copied or key not in found else found[key]
+        for doc, start, flags in zip(docs, starts, repeated_starts(pieces, length), strict=True):
             edges = np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2).tolist()
-            out += [(d, s + a, s + b + length - 1) for a, b in edges for docs, starts in own for d, s in zip(docs, starts, strict=True)]
-        merged: list[list[int]] = []
-        for doc, start, end in sorted(out):
-            if merged and merged[-1][0] == doc and start <= merged[-1][2]:
-                merged[-1][2] = max(merged[-1][2], end)
-            else:
-                merged.append([doc, start, end])
-        return pa.record_batch([pa.array([m[k] for m in merged], pa.int64()) for k in range(3)], ["doc_id", "start", "end"])
+            out += [(doc, start + a, start + b + length - 1) for a, b in edges]
+        return pa.record_batch([pa.array([m[k] for m in out], pa.int64()) for k in range(3)], ["doc_id", "start", "end"])
 
     held, size, current = [], 0, None
     for batch in batches:
-        for anchor, low, high, *rest in zip(*(batch[c].to_pylist() for c in ("anchor", "low", "high", "piece", "docs", "starts")), strict=True):
-            # blocks of one anchor hold the same stretches, which would repeat each other
+        for anchor, low, high, *rest in zip(*(batch[c].to_pylist() for c in ("anchor", "low", "high", "doc_id", "start", "piece")), strict=True):
+            # blocks of one anchor hold the same pieces, which would repeat each other
             if held and (anchor, low, high) != current and (size > SORTED or anchor == current[0]):
                 yield spans(held)
                 held, size = [], 0
             current = anchor, low, high
-            held.append((current, *rest))
-            size += len(rest[0])
+            held.append(rest)
+            size += len(rest[-1])
     if held:
         yield spans(held)
 
@@ -220,14 +214,21 @@ def repeated_passages(docs: DataFrame, length: int = 400, id_col: str = "doc_id"
     """
     block = BLOCK
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    runs = stage_table(texts.mapInArrow(lambda b: _runs(b, length), "doc_id long, start long, number long, anchor long, content long"), "anchors")
-    contents = runs.groupBy("anchor", "content").agg(F.count("*").alias("n"))
-    again = contents.groupBy("anchor").agg(F.sum("n").alias("n"), F.count("*").alias("pieces")).where("n > 1")
-    found = runs.join(again, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "number", "pieces")).alias("runs"))
-    pieces = texts.join(found, "doc_id").mapInArrow(lambda b: _pieces(b, length, block), _PIECE)
+    runs = stage_table(texts.mapInArrow(lambda b: _runs(b, length), "doc_id long, start long, number long, anchor long, content binary"), "anchors")
+    # each different piece, with one place that has it
+    pieces = runs.groupBy("anchor", "content").agg(
+        F.count("*").alias("n"), F.min("doc_id").alias("doc_id"), F.min_by("start", "doc_id").alias("start"), F.min("number").alias("number")
+    )
+    pieces = stage_table(pieces, "pieces")
+    copied = runs.join(pieces.where("n > 1").select("anchor", "content"), ["anchor", "content"])
+    copied = copied.select("doc_id", "start", (F.col("start") + F.col("number") + length - 1).alias("end"))
+
+    several = pieces.groupBy("anchor").agg(F.count("*").alias("pieces")).where("pieces > 1")
+    found = pieces.join(several, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "number", "pieces")).alias("runs"))
+    compared = texts.join(found, "doc_id").mapInArrow(lambda b: _pieces(b, length, block), _PIECE)
     order = ["anchor", "low", "high"]
-    dealt = pieces.repartition(*order).sortWithinPartitions(*order)
-    return dealt.mapInArrow(lambda b: _repeats(b, length), "doc_id long, start long, end long")
+    dealt = compared.repartition(*order).sortWithinPartitions(*order)
+    return copied.union(dealt.mapInArrow(lambda b: _repeats(b, length), "doc_id long, start long, end long"))
 
 
 _KEPT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
