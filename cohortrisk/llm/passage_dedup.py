@@ -2,8 +2,8 @@
 
 Two equal stretches of text also agree on their smallest ``GRAM``-byte hash, so
 each stretch is filed under that hash, its anchor. Only stretches whose anchor
-occurs again can be repeated. Stretches that are equal throughout, found by a
-128-bit hash, stand for each other, so a passage with very many copies is one
+occurs again can be repeated. Stretches that are equal throughout, found by
+two 64-bit hashes, stand for each other, so a passage with very many copies is one
 piece of text. Different pieces are gathered by anchor and put in order by a
 two-stage suffix sort: suffixes smaller than their successor are sorted
 directly, all others follow from them in one scan of the buckets of first
@@ -13,10 +13,10 @@ bytes. Neighbours in that order with a long enough common prefix are repeats.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,17 +33,17 @@ SORTED = 1 << 20
 BLOCK = 20_000
 
 
-def anchors(texts: list[bytes], length: int) -> tuple:
+def anchors(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     """Runs of stretches of ``length`` bytes with the same anchor.
 
     Returns the text's number, the first start, the number of starts, the
-    anchor and a hash of all bytes of each run. Texts together hold ``PART`` bytes at most.
+    anchor and two hashes of all bytes of each run. Texts together hold ``PART`` bytes at most.
     """
     joined = memoryview(b"".join(texts))
     data = np.frombuffer(joined, np.uint8)
     ends = np.cumsum([len(t) for t in texts], dtype=np.int64)
     if len(data) < length:
-        return (*(np.zeros(0, np.int64),) * 4, [])
+        return (np.zeros(0, np.int64),) * 6
     power, inverse = powers(PART)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(mix(np.arange(1, 257, dtype=np.uint64))[data] * power[: len(data)], out=sums[1:])
@@ -64,9 +64,11 @@ def anchors(texts: list[bytes], length: int) -> tuple:
     first, number = first[inside[first]], number[inside[first]]
     begin = np.concatenate([[0], ends[:-1]])
     anchor = grams[(least[first] & place).astype(np.int64)]
-    spans = zip(first.tolist(), (first + number + length - 1).tolist(), strict=True)
-    content = [blake2b(joined[start:end], digest_size=16).digest() for start, end in spans]
-    return text[first], first - begin[text[first]], number, anchor.view(np.int64), content
+    after = first + number + length - 1
+    content = mix((sums[after] - sums[first]) * inverse[first]) + number.astype(np.uint64)
+    spans = zip(first.tolist(), after.tolist(), strict=True)
+    second = np.fromiter((xxhash.xxh3_64_intdigest(joined[start:end]) for start, end in spans), np.uint64, len(first))
+    return text[first], first - begin[text[first]], number, anchor.view(np.int64), content.view(np.int64), second.view(np.int64)
 
 
 def suffix_order(text: bytes, wanted: np.ndarray, depth: int) -> np.ndarray:
@@ -132,9 +134,9 @@ def repeated_starts(pieces: Sequence[bytes], length: int) -> list[np.ndarray]:
 
 def _runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     def run(held):
-        text, start, number, anchor, content = anchors([t for _, _, t in held], length)
+        text, start, number, anchor, content, second = anchors([t for _, _, t in held], length)
         docs, begin = (np.array([h[k] for h in held], np.int64) for k in (0, 1))
-        columns = {"doc_id": docs[text], "start": start + begin[text], "number": number, "anchor": anchor, "content": content}
+        columns = {"doc_id": docs[text], "start": start + begin[text], "number": number, "anchor": anchor, "content": content, "second": second}
         return pa.record_batch({name: pa.array(column) for name, column in columns.items()})
 
     held, size = [], 0
@@ -214,13 +216,17 @@ def repeated_passages(docs: DataFrame, length: int = 400, id_col: str = "doc_id"
     """
     block = BLOCK
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    runs = stage_table(texts.mapInArrow(lambda b: _runs(b, length), "doc_id long, start long, number long, anchor long, content binary"), "anchors")
+    fields = "doc_id long, start long, number long, anchor long, content long, second long"
+    runs = stage_table(texts.mapInArrow(lambda b: _runs(b, length), fields), "anchors")
+    again = runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    runs = stage_table(runs.join(again, "anchor"), "shared-anchors")
     # each different piece, with one place that has it
-    pieces = runs.groupBy("anchor", "content").agg(
+    piece = ["anchor", "content", "second"]
+    pieces = runs.groupBy(*piece).agg(
         F.count("*").alias("n"), F.min("doc_id").alias("doc_id"), F.min_by("start", "doc_id").alias("start"), F.min("number").alias("number")
     )
     pieces = stage_table(pieces, "pieces")
-    copied = runs.join(pieces.where("n > 1").select("anchor", "content"), ["anchor", "content"])
+    copied = runs.join(pieces.where("n > 1").select(*piece), piece)
     copied = copied.select("doc_id", "start", (F.col("start") + F.col("number") + length - 1).alias("end"))
 
     several = pieces.groupBy("anchor").agg(F.count("*").alias("pieces")).where("pieces > 1")
