@@ -218,7 +218,8 @@ def repeated_passages(docs: DataFrame, length: int = 400, id_col: str = "doc_id"
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
     fields = "doc_id long, start long, number long, anchor long, content long, second long"
     runs = stage_table(texts.mapInArrow(lambda b: _runs(b, length), fields), "anchors")
-    again = runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # a table of its own, so that the join can split the runs of a very frequent anchor
+    again = stage_table(runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "repeated-anchors")
     runs = stage_table(runs.join(again, "anchor"), "shared-anchors")
     # each different piece, with one place that has it
     piece = ["anchor", "content", "second"]
