@@ -14,7 +14,10 @@ sets keep the work small:
   visit other groups that a link could still join, and one link is enough.
 
 Texts that are half as similar as a link asks form a family. Its groups share very
-many n-grams, so they meet once as a family and not for each n-gram.
+many n-grams, so they meet once as a family and not for each n-gram. Where a family
+has too many texts outside its largest group for that, its n-grams are ordered anew,
+by how many texts of the family have them: what nearly all share comes last, and
+only texts that share one of their first n-grams meet.
 """
 
 from __future__ import annotations
@@ -29,12 +32,19 @@ from pyspark.sql import functions as F
 from cohortrisk.llm.components import connected_components
 from cohortrisk.llm.row_ids import ROW_ID, ids_differ, in_row_ids, with_row_ids
 from cohortrisk.llm.words import hash_words, mix, shingles
+from cohortrisk.operators.sizing import size_checked_broadcast
 from cohortrisk.sources.sinks import stage_table
 
 #: N-grams that a task counts at a time, about.
 SLICE = 2_000_000
 #: Texts of a group that another text is compared with at a time, about.
 BLOCK = 500
+#: Texts of a batch that make an n-gram common: all but two of them bypass its slice.
+COMMON = 500
+#: Common n-grams that are sent to all tasks, at most: 16 bytes each.
+BROADCAST = 1_000_000
+#: Texts of a family that visit all others, at most; beyond it they meet by n-grams of the family.
+VISITORS = 10_000
 #: Texts hashed at a time, in bytes.
 _PART = 8 << 20
 
@@ -62,7 +72,11 @@ def parts_of(batch: pa.RecordBatch) -> Iterator[tuple[list[int], list[bytes]]]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch], width: int, slices: int) -> Iterator[pa.RecordBatch]:
-    """Slices of n-grams with their texts, and in slice -1 the texts' sizes and fingerprints."""
+    """Slices of n-grams with their texts, and in slice -1 the texts' sizes and fingerprints.
+
+    An n-gram's slice gets two texts of a batch in which it is common, which tell
+    that several have it. The others are in slice -2, which any task can take.
+    """
     for batch in batches:
         seen: dict[tuple[int, int], int] = {}
         ids, sizes, prints, grams = [], [], [], []
@@ -82,6 +96,15 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int, slices: int) -> Iterato
         texts = np.repeat(np.array(ids)[kept], np.array(sizes)[kept])
         order = np.argsort(values)
         values, texts = values[order].astype(np.int64), texts[order]
+        starts = np.flatnonzero(np.diff(values, prepend=-1))
+        runs = np.diff(starts, append=len(values))
+        apart = np.repeat(runs >= COMMON, runs)
+        if apart.any():
+            apart[starts] = apart[starts[runs > 1] + 1] = False
+            pieces = -(-int(apart.sum()) * 8 // SLICE)
+            for v, t in zip(np.array_split(values[apart], pieces), np.array_split(texts[apart], pieces), strict=True):
+                yield _slice([(-2, planes(t), planes(v), b"")])
+            values, texts = values[~apart], texts[~apart]
         bounds = np.searchsorted(values, -(-(np.arange(1, slices) << 48) // slices))
         rows = zip(np.split(values, bounds), np.split(texts, bounds), strict=True)
         yield _slice([(k, planes(t), planes(v), b"") for k, (v, t) in enumerate(rows) if len(v)])
@@ -96,7 +119,10 @@ _FOUND = "doc_id long, size long, print long, gram long, texts int"
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The n-grams that several texts have, with their number of texts; the texts themselves as they come."""
+    """The n-grams that several texts have, with their number of texts; the texts themselves as they come.
+
+    The number is missing in slice -2.
+    """
 
     def found(docs, sizes=None, prints=None, grams=None, texts=None):
         columns = zip((docs, sizes, prints, grams, texts), (pa.int64(),) * 4 + (pa.int32(),), strict=True)
@@ -117,6 +143,9 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if place == -1:
                 yield found(from_planes(docs), from_planes(numbers), from_planes(prints))
                 continue
+            if place == -2:
+                yield found(from_planes(docs), grams=from_planes(numbers))
+                continue
             if place != current and held:
                 yield repeated(held)
                 held = []
@@ -154,6 +183,17 @@ def _meet(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Record
         yield pa.record_batch([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
 
 
+def _in_mixed_places(texts: DataFrame) -> DataFrame:
+    """The texts of places with several groups, with the place's largest group, its blocks and the texts of other groups."""
+    counts = texts.groupBy("place", "group").agg(F.count("*").alias("n"))
+    mixed = counts.groupBy("place").agg(
+        F.max(F.struct("n", "group"))["group"].alias("largest"),
+        F.ceil(F.sum("n") / BLOCK).alias("blocks"),
+        (F.sum("n") - F.max("n")).alias("visitors"),
+    )
+    return texts.join(mixed.where("visitors > 0"), "place")
+
+
 def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Groups of texts linked by the Jaccard similarity of their word n-grams.
 
@@ -181,7 +221,11 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80, id_col: st
         """Fewest n-grams that a text of this size shares with a similar one."""
         return F.ceil(size * percent / 100).cast("int")
 
-    known = found.where("gram is not null").groupBy(F.col("doc_id").alias("id")).agg(F.sort_array(F.collect_list(F.struct("texts", "gram"))).alias("grams"))
+    shared = found.where("gram is not null")
+    common = shared.where("texts is null").groupBy("gram").agg(F.count("*").alias("often"))
+    # every text must see an n-gram at the same place of the order
+    shared = shared.join(size_checked_broadcast(common, BROADCAST), "gram", "left").withColumn("texts", F.coalesce("often", "texts"))
+    known = shared.groupBy(F.col("doc_id").alias("id")).agg(F.sort_array(F.collect_list(F.struct("texts", "gram"))).alias("grams"))
     candidates = known.join(same, "id").where(F.size("grams") >= least(F.col("size"))).select("id", "size", F.col("grams.gram").alias("grams"))
     candidates = stage_table(candidates, "ngram-candidates")
     first = F.slice("grams", 1, F.size("grams") - least(F.col("size")) + 1)
@@ -195,8 +239,8 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80, id_col: st
     stars = entries.join(leaders, "gram").select(F.col("id").alias("a"), F.col("leader.id").alias("b")).where("a <> b").distinct()
     a = candidates.select(F.col("id").alias("a"), F.col("size").alias("size_a"), F.col("grams").alias("grams_a"))
     b = candidates.select(F.col("id").alias("b"), F.col("size").alias("size_b"), F.col("grams").alias("grams_b"))
-    shared = F.size(F.array_intersect("grams_a", "grams_b"))
-    compared = stars.join(a, "a").join(b, "b").select("a", "b", (F.col("size_a") + F.col("size_b")).alias("sizes"), shared.alias("shared"))
+    both = F.size(F.array_intersect("grams_a", "grams_b"))
+    compared = stars.join(a, "a").join(b, "b").select("a", "b", (F.col("size_a") + F.col("size_b")).alias("sizes"), both.alias("shared"))
     compared = stage_table(compared, "ngram-stars").withColumn("either", F.col("sizes") - F.col("shared"))
     links = compared.where(100 * F.col("shared") >= percent * F.col("either")).select("a", "b")
     groups = connected_components(links).withColumnRenamed("component_id", "group")
@@ -235,13 +279,20 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80, id_col: st
     hosts = hosts.select("host", "id", F.pmod(F.xxhash64("id"), "blocks").alias("block"), F.lit(False).alias("guest"))
 
     # within a family, all but the largest group visit the others
-    counts = members.groupBy("family", "group").agg(F.count("*").alias("n"))
-    mixed = counts.groupBy("family").agg(F.max(F.struct("n", "group")).alias("largest"), F.ceil(F.sum("n") / BLOCK).alias("blocks"), F.count("*").alias("groups"))
-    relatives = members.join(mixed.where("groups > 1"), "family")
+    relatives = stage_table(_in_mixed_places(members.select(F.col("family").alias("place"), "id", "group")), "ngram-relatives")
+    places = relatives.where(F.col("visitors") <= VISITORS)
+    crowd = relatives.where(F.col("visitors") > VISITORS).select("place", "id", "group")
+    if not crowd.isEmpty():
+        own = crowd.join(candidates, "id").select("place", "id", "group", "size", F.explode("grams").alias("gram"))
+        own = own.join(own.groupBy("place", "gram").agg(F.count("*").alias("texts")).where("texts > 1"), ["place", "gram"])
+        own = own.groupBy("place", "id", "group", "size").agg(F.sort_array(F.collect_list(F.struct("texts", "gram"))).alias("grams"))
+        own = own.where(F.size("grams") >= least(F.col("size"))).select("place", "id", "group", F.explode(first).alias("first"))
+        # texts of two places with equal hashes are compared in vain, no more
+        places = places.unionByName(_in_mixed_places(own.select(F.xxhash64("place", "first.gram").alias("place"), "id", "group")))
     # blocks below zero, as a family has the id of one of its groups
-    hosts = hosts.union(relatives.select("family", "id", -1 - F.pmod(F.xxhash64("id"), "blocks"), F.lit(False)))
-    visitors = relatives.where(F.col("group") != F.col("largest.group"))
-    guests = guests.union(visitors.select("family", "id", F.explode(F.sequence(-F.col("blocks"), F.lit(-1).cast("long"))), F.lit(True)))
+    hosts = hosts.union(places.select("place", "id", -1 - F.pmod(F.xxhash64("id"), "blocks"), F.lit(False)))
+    visitors = places.where(F.col("group") != F.col("largest"))
+    guests = guests.union(visitors.select("place", "id", F.explode(F.sequence(-F.col("blocks"), F.lit(-1).cast("long"))), F.lit(True)))
     met = hosts.unionByName(guests).join(candidates, "id").join(members, "id").select("host", "block", "guest", "id", "size", "group", "grams")
     met = met.repartition("host", "block").sortWithinPartitions("host", "block", "guest")
     groups = connected_components(links.union(met.mapInArrow(lambda batches: _meet(batches, percent), "a long, b long")))

@@ -1,10 +1,12 @@
 import random
 import re
+from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from cohortrisk.llm import ngram_join
-from cohortrisk.llm.ngram_join import drop_similar_texts, similar_texts
+from cohortrisk.llm.ngram_join import drop_similar_texts, from_planes, similar_texts
 
 SCHEMA = "doc_id long, text string, size int, gram string"
 
@@ -45,8 +47,11 @@ def test_groups_equal_those_of_all_pairs(spark, seed, width, percent):
     assert len(found) == len(rows)
 
 
-def test_copies_too_unlike_to_link_meet_in_blocks(spark, monkeypatch):
+@pytest.mark.parametrize("visitors", [1000, 0])
+def test_copies_too_unlike_to_link_meet_in_blocks(spark, monkeypatch, visitors):
+    """All texts of the family meet, or only those that share one of its rarer n-grams."""
     monkeypatch.setattr(ngram_join, "BLOCK", 7)
+    monkeypatch.setattr(ngram_join, "VISITORS", visitors)
     r = random.Random(5)
     base = [f"w{i}" for i in range(80)]
     rows = []
@@ -61,6 +66,38 @@ def test_copies_too_unlike_to_link_meet_in_blocks(spark, monkeypatch):
     assert {row[0]: (row[1], row[2]) for row in found} == expected
 
 
+def test_common_ngrams_bypass_their_slice():
+    """Two texts of a batch stay with the slice of a common n-gram; each text still has it once."""
+    text = b"all of these texts say the same"
+    own = [b"%s and then %d of their own" % (text, i) for i in range(ngram_join.COMMON + 7)]
+    batch = pa.record_batch([pa.array(range(len(own))), pa.array(own)], ["doc_id", "text"])
+    seen, apart = Counter(), Counter()
+    for rows in ngram_join._sets(iter([batch]), 4, 3):
+        for place, texts, numbers, _ in zip(*(c.to_pylist() for c in rows.columns), strict=True):
+            if place != -1:
+                found = zip(from_planes(numbers).tolist(), from_planes(texts).tolist(), strict=True)
+                (apart if place == -2 else seen).update(found)
+    assert set((seen + apart).values()) == {1}
+    in_slice = Counter(gram for gram, _ in seen)
+    bypassing = Counter(gram for gram, _ in apart)
+    assert set(bypassing.values()) == {len(own) - 2}
+    assert all(in_slice[gram] == 2 for gram in bypassing)
+    assert len(seen) + len(apart) == sum(len(t.split()) - 3 for t in own)
+
+
+def test_groups_with_common_ngrams_equal_those_of_all_pairs(spark):
+    r = random.Random(9)
+    shared = [f"w{i}" for i in range(25)]
+    rows = []
+    for doc in range(1300):
+        own = list(shared) if doc % 3 else [f"v{doc}-{i}" for i in range(20)] + shared[:6]
+        for place in r.sample(range(25), r.randrange(3)):
+            own[place] = f"x{r.randrange(40)}"
+        rows.append((doc, " ".join(own), None, None))
+    found = similar_texts(spark.createDataFrame(rows, SCHEMA).coalesce(2), 4, 70).collect()
+    assert {row[0]: (row[1], row[2]) for row in found} == brute(rows, 4, 70)
+
+
 def test_one_text_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(100))
     rows = [(3, text, 1, None), (1, text + " end", 2, None), (2, None, 3, "k"), (5, "", 4, "k")]
