@@ -11,14 +11,19 @@ and a later version always replaces an earlier one.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortrisk.operators.sizing import counted
 from cohortrisk.sources.roles import col, require_columns
 
 RECORD_KEY = ("USUBJID", "AESEQ")
 VERSION_COL = "LOADTS"
+# Most keys of a delivery that are sent to every task of a merge.
+DELIVERED_KEYS = 4_000_000
 
 
 def latest_versions(
@@ -26,28 +31,19 @@ def latest_versions(
 ) -> DataFrame:
     """Rows carrying their key's greatest ``version_col``, exact repeats once.
 
-    Plan: de-duplicate whole rows first (partial aggregate map-side, hashed
-    on all columns), so a large group of exact copies collapses before any
-    shuffle; take the latest version per key from the de-duplicated rows
-    (partial aggregate); join it back on the key and keep the rows carrying
-    it. Keys match NULL-safely; a hot key in the join is split by adaptive
-    skew handling.
+    Whole rows are shuffled once, by the key. Each key's rows are sorted with the
+    latest version first and equal rows side by side, so one pass finds both what
+    is outdated and what is a repeat. Keys match NULL-safely.
     """
     key = list(key)
     require_columns(events, [*key, version_col], "event")
-    rows = events.distinct()
-    latest = rows.groupBy(*[col(k).alias(f"_k{i}") for i, k in enumerate(key)]).agg(
-        F.max(col(version_col)).alias("_latest")
-    )
-    cond = [rows[k].eqNullSafe(latest[f"_k{i}"]) for i, k in enumerate(key)]
-    # An inner join and a filter, not a semi join: Spark would push a semi
-    # join below the de-duplication, and copies would then be shuffled to
-    # the join before they collapse.
-    return (
-        rows.join(latest, cond, "inner")
-        .where(rows[version_col] == latest["_latest"])
-        .select(*[rows[c] for c in rows.columns])
-    )
+    rest = [c for c in events.columns if c not in (*key, version_col)]
+    record = Window.partitionBy(*[col(k) for k in key]).orderBy(col(version_col).desc(), *[col(c) for c in rest])
+    # plain columns only: a struct of them would travel with every row
+    before = {c: f"_before{i}" for i, c in enumerate([version_col, *rest])}
+    ranked = events.withColumns({"_latest": F.first(col(version_col)).over(record)} | {b: F.lag(col(c)).over(record) for c, b in before.items()})
+    repeated = reduce(and_, [F.col(b).eqNullSafe(col(c)) for c, b in before.items()])
+    return ranked.where((col(version_col) == F.col("_latest")) & ~repeated).select(*[col(c) for c in events.columns])
 
 
 def merge_delivery(
@@ -62,5 +58,17 @@ def merge_delivery(
     version is later; rows of an equal version are kept side by side, and a
     delivery already merged changes nothing. A column that only one of them has
     is NULL in the other's rows.
+
+    ``curated`` holds latest versions only, so most of its rows stay as they are:
+    those whose key the delivery lacks. They are told by a hash of the key and don't
+    move. A hash that different keys share only makes a few more rows be merged.
     """
-    return latest_versions(curated.unionByName(delivery, allowMissingColumns=True), key, version_col)
+    both = curated.unionByName(delivery, allowMissingColumns=True)
+    hashed = F.xxhash64(*[col(k).cast(both.schema[k].dataType) for k in key])
+    delivered, small = counted(delivery.select(hashed.alias("_delivered")).distinct(), DELIVERED_KEYS)
+    if not small:
+        return latest_versions(both, key, version_col)
+    same = hashed == F.col("_delivered")
+    met, rest = (curated.join(F.broadcast(delivered), same, how) for how in ("left_semi", "left_anti"))
+    merged = latest_versions(met.unionByName(delivery, allowMissingColumns=True), key, version_col)
+    return rest.unionByName(merged, allowMissingColumns=True)

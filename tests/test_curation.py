@@ -7,6 +7,7 @@ import datetime as dt
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from cohortrisk.operators import curation
 from cohortrisk.operators.curation import latest_versions, merge_delivery
 
 SCHEMA = "USUBJID string, AESEQ long, AEBODSYS string, AESEV string, LOADTS timestamp"
@@ -68,6 +69,20 @@ def test_earlier_delivery_never_replaces_later(spark):
     assert ("S1", 1, "Skin", "MILD", T1) not in rows(merged)
 
 
+def test_whole_rows_are_shuffled_once(spark):
+    plan = latest_versions(frame(spark, FIRST))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_merge_leaves_other_records_in_place(spark, monkeypatch):
+    """Only records that the delivery holds are dealt out by key; a large delivery merges alike."""
+    curated, delivery = latest_versions(frame(spark, FIRST)).localCheckpoint(), frame(spark, SECOND + THIRD)
+    merged = merge_delivery(curated, delivery)
+    assert "LeftAnti" in merged._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(curation, "DELIVERED_KEYS", 0)
+    assert rows(merged) == rows(merge_delivery(curated, delivery)) == EXPECTED
+
+
 # Made-up records: few keys and load times, so ties, copies and NULL ids occur.
 RECORDS = st.tuples(
     st.sampled_from(["S1", "S2", None]),
