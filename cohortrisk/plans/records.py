@@ -5,10 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortrisk.operators.sizing import size_checked_broadcast
+
 # A start date reported as a month only.
 MONTH = "^[0-9]{4}-(0[1-9]|1[0-2])$"
 UNKNOWN_SUBJECT = "subject not in the clean roster"
 CONFLICT = "conflicting versions"
+# The columns that decide whether and how a record is analysed.
+ANALYSED = ("USUBJID", "AESEQ", "AEBODSYS", "AEDECOD", "AESTDTC", "ASTDT")
+# Most keys of records set aside that are sent to every task.
+SET_ASIDE_KEYS = 2_000_000
 
 
 def first_doses(subjects: DataFrame) -> DataFrame:
@@ -31,6 +37,14 @@ def checked_records(records: DataFrame, roster: DataFrame) -> DataFrame:
     return joined.where("_id is not null").withColumn("_versions", versions).union(apart).withColumn("reason", reason).drop("_id", "_versions")
 
 
+def set_aside(records: DataFrame, checked: DataFrame) -> DataFrame:
+    """Whole ``records`` that :func:`checked_records` found a ``reason`` to set aside, with it."""
+    keys = checked.where("reason is not null").select(F.col("USUBJID").alias("_id"), F.col("AESEQ").alias("_seq"), "reason").distinct()
+    keys = size_checked_broadcast(keys, SET_ASIDE_KEYS)
+    same = records["USUBJID"].eqNullSafe(keys["_id"]) & (records["AESEQ"] == keys["_seq"])
+    return records.join(keys, same).drop("_id", "_seq")
+
+
 def analysis_events(records: DataFrame, subjects: DataFrame) -> DataFrame:
     """One row per record with its start date and flags derived anew.
 

@@ -123,8 +123,8 @@ def analysis_ready_events(spark: SparkSession, data_dir: str, tables_dir: str |
     """The analysis event table; writes it, the curated records and those set aside with the reason."""
     folder = tables_folder(spark, tables_dir)
     latest, subjects, clean = _records_and_roster(spark, data_dir, folder)
-    checked = stage_table(records.checked_records(latest, clean), "checked-records")
-    write_table(checked.where("reason is not null").drop("ARM"), f"{folder}/events_set_aside")
+    checked = stage_table(records.checked_records(latest.select(*records.ANALYSED), clean), "checked-records")
+    write_table(records.set_aside(latest, checked), f"{folder}/events_set_aside")
     return written(records.analysis_events(checked.where("reason is null"), subjects), f"{folder}/analysis_events")
 
 

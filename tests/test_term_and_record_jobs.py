@@ -12,7 +12,7 @@ import pytest
 
 from cohortrisk.operators.coding import code_suggestions, plain_wording
 from cohortrisk.operators.term_signals import dose_trend
-from cohortrisk.plans import review_jobs
+from cohortrisk.plans import records, review_jobs
 from cohortrisk.plans.records import analysis_events
 from plain_study import Study, affected, arms_of, classed, clean_roster, first_events, latest_records, p_value, periods
 from rowmatch import diff_rows
@@ -210,6 +210,16 @@ def test_analysis_events(spark, folder, study, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/curated_events").count() == len(latest)
 
 
+def test_whole_records_set_aside(spark, monkeypatch):
+    """Made-up records: one without an id, one of an unknown subject and two versions that conflict."""
+    latest = spark.createDataFrame([(None, 1, "a"), ("9", 1, "b"), ("1", 1, "c"), ("1", 1, "d"), ("1", 2, "e")], "USUBJID string, AESEQ long, NOTE string")
+    checked = records.checked_records(latest.drop("NOTE"), spark.createDataFrame([("1", "A")], "USUBJID string, ARM string"))
+    expected = [("a", records.UNKNOWN_SUBJECT), ("b", records.UNKNOWN_SUBJECT), ("c", records.CONFLICT), ("d", records.CONFLICT)]
+    for most in (records.SET_ASIDE_KEYS, 0):
+        monkeypatch.setattr(records, "SET_ASIDE_KEYS", most)
+        assert sorted((r.NOTE, r.reason) for r in records.set_aside(latest, checked).collect()) == expected
+
+
 def test_start_dates_known_by_month(spark):
     subjects = spark.createDataFrame([("1", datetime.date(2025, 3, 9))], "USUBJID string, TRTSDT date")
     reported = [("2025-03", 1), ("2025-04", 2), ("2025-13", 3), ("2025", 4), (None, 5), ("2025-02", 6)]
