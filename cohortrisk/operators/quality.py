@@ -8,7 +8,7 @@ from cohortrisk.operators.sizing import size_checked_broadcast
 from cohortrisk.sources.roles import col, require_columns
 
 # Largest set of unknown subject ids matched against the events by broadcast.
-UNKNOWN_ID_BROADCAST_ROWS = 1_000_000
+UNKNOWN_ID_BROADCAST_ROWS = 2_000_000
 
 
 def unknown_subject_events(events: DataFrame, subjects: DataFrame, id_col: str = "USUBJID") -> DataFrame:
