@@ -19,23 +19,27 @@ def event_summary(subjects: DataFrame, events: DataFrame, roles: StudyRoles = St
     Output ``arm, level, body_system, term, n, N_arm, percent``: every arm has a
     row for each category that occurs in some arm, and one for ``ANY``.
 
-    Events are read once. Each becomes a row of every level it counts at, and
-    equal rows of one subject collapse map-side before they are shuffled.
+    Events are read once. Each subject's travel as one row with the set of their
+    codes, and become a row for every level they count at after the join.
     Zero-filling works on the counts: arms of a category are held as a map, which
     is read for every arm, so no arm is crossed with a category by a join.
     """
     require_columns(events, [roles.id_col, roles.body_system_col, roles.term_col], "event")
     system, term = col(roles.body_system_col), col(roles.term_col)
     none = F.lit(None).cast("string")
-    levels = F.array(
-        F.struct(F.lit(ANY).alias("level"), none.alias("body_system"), none.alias("term")),
-        F.when(system.isNotNull(), F.struct(F.lit(SYSTEM).alias("level"), system.alias("body_system"), none.alias("term"))),
-        F.when(system.isNotNull() & term.isNotNull(), F.struct(F.lit(TERM).alias("level"), system.alias("body_system"), term.alias("term"))),
+    at = lambda level, system, term: F.struct(F.lit(level).alias("level"), system.alias("body_system"), term.alias("term"))
+    coded = F.filter("_codes", lambda c: c.body_system.isNotNull())
+    levels = F.concat(
+        F.array(at(ANY, none, none)),
+        F.array_distinct(F.transform(coded, lambda c: at(SYSTEM, c.body_system, none))),
+        F.transform(F.filter(coded, lambda c: c.term.isNotNull()), lambda c: at(TERM, c.body_system, c.term)),
     )
     category = ["level", "body_system", "term"]
-    counted = events.select(col(roles.id_col).alias("_eid"), F.explode(F.array_compact(levels)).alias("_at")).select("_eid", "_at.*").distinct()
+    codes = F.collect_set(F.struct(system.alias("body_system"), term.alias("term"))).alias("_codes")
+    counted = events.groupBy(col(roles.id_col).alias("_eid")).agg(codes)
     members = arm_members(subjects, roles.id_col, roles.arm_col)
-    met = members.join(counted, members["_sid"].eqNullSafe(counted["_eid"])).groupBy(*category, "arm").agg(F.count(F.lit(1)).alias("n"))
+    joined = members.join(counted, members["_sid"].eqNullSafe(counted["_eid"])).select("arm", F.explode(levels).alias("_at"))
+    met = joined.select("_at.*", "arm").groupBy(*category, "arm").agg(F.count(F.lit(1)).alias("n"))
 
     sizes = arm_sizes(subjects, roles.id_col, roles.arm_col)
     without = sizes.select(F.lit(ANY).alias("level"), none.alias("body_system"), none.alias("term"), "arm", F.lit(0).cast("long").alias("n"))

@@ -51,6 +51,13 @@ def test_event_summary(spark, folder, study):
     same(review_jobs.adverse_event_summary(spark, folder), expected)
 
 
+def test_event_summary_sends_one_row_per_subject(spark, folder):
+    """A row becomes one for every level only after the join, so no shuffle of events follows a Generate."""
+    plan = review_jobs.adverse_event_summary(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    below_join = plan[plan.rindex("Join Inner") :]
+    assert "collect_set" in below_join and "Generate" not in below_join
+
+
 def test_event_summary_without_events(spark):
     subjects, events = frames(spark)
     found = review_jobs.summary.event_summary(subjects, events.where("false"))
