@@ -45,6 +45,15 @@ def test_counts_and_base_scores_equal_plain_ones(spark, rows, slice_size, gain,
     assert np.sum([r.score for r in unseen]) > np.sum([r.base_score for r in unseen]) + gain * np.sum([r.n_tokens for r in unseen])
 
 
+def test_frequent_words_come_from_every_text_not_held_out(spark):
+    rows = [(i, f"often w{i}".encode(), i % 7 == 2) for i in range(300)]
+    texts = spark.createDataFrame(rows, "doc_id long, text binary, held_out boolean")
+    learned = language_model.tokens([text for _, text, out in rows if not out])[0]
+    assert language_model.frequent_words(texts, 1 << 30).tolist() == sorted(set(learned.tolist()))
+    often = language_model.tokens([b"often"])[0]
+    assert np.isin(often, language_model.frequent_words(texts, 1)).all()
+
+
 def test_empty_table(spark):
     assert score_texts(spark.createDataFrame([], SCHEMA)).collect() == []
 
