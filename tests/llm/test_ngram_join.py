@@ -85,6 +85,15 @@ def test_common_ngrams_bypass_their_slice():
     assert len(seen) + len(apart) == sum(len(t.split()) - 3 for t in own)
 
 
+def test_ngrams_are_dealt_out_in_parts_of_bounded_size(monkeypatch):
+    monkeypatch.setattr(ngram_join, "_PART", 1000)
+    texts = [b"text %d has a few words of its own" % i for i in range(200)]
+    batch = pa.record_batch([pa.array(range(len(texts))), pa.array(texts)], ["doc_id", "text"])
+    docs = [from_planes(row["texts"]) for rows in ngram_join._sets(iter([batch]), 4, 3) for row in rows.to_pylist() if row["slice"] == -1]
+    assert sorted(doc for part in docs for doc in part.tolist()) == list(range(200))
+    assert max(len(part) for part in docs) < 40
+
+
 def test_groups_with_common_ngrams_equal_those_of_all_pairs(spark):
     r = random.Random(9)
     shared = [f"w{i}" for i in range(25)]
