@@ -28,7 +28,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from cohortrisk.operators.curation import latest_versions, merge_delivery
+from cohortrisk.operators.curation import curate, merge_delivery
 from cohortrisk.plans import jobs, review_jobs
 from cohortrisk.plans.saved import SavedComparison, load_settings, run_saved
 from cohortrisk.sources.schemas import ADVERSE_EVENTS_SCHEMA
@@ -112,7 +112,7 @@ def main(argv=None) -> None:
             curated = read_declared(spark, args.curated, ADVERSE_EVENTS_SCHEMA)
             merged = merge_delivery(curated, delivery)
         else:
-            merged = latest_versions(delivery)
+            merged = curate(delivery)
         write_table(merged, args.out)
 
 

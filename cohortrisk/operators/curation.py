@@ -24,6 +24,8 @@ RECORD_KEY = ("USUBJID", "AESEQ")
 VERSION_COL = "LOADTS"
 # Most keys of a delivery that are sent to every task of a merge.
 DELIVERED_KEYS = 4_000_000
+# Bits of the map that tells which records came more than once; a power of two.
+MARKS = 1 << 27
 
 
 def latest_versions(
@@ -46,6 +48,26 @@ def latest_versions(
     return ranked.where((col(version_col) == F.col("_latest")) & ~repeated).select(*[col(c) for c in events.columns])
 
 
+def curate(events: DataFrame, key: Sequence[str] = RECORD_KEY, version_col: str = VERSION_COL) -> DataFrame:
+    """The rows of :func:`latest_versions`, found without moving records that came only once.
+
+    Hashes of the keys are counted first. Those that occur again set bits in a map of
+    bounded size, which every task gets, and only rows whose bit is set are shuffled.
+    A bit that different keys share makes a few more rows move, no more.
+    """
+    require_columns(events, [*key, version_col], "event")
+    hashed = F.xxhash64(*[col(k) for k in key])
+    again = events.select(hashed.alias("_hash")).groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    place = F.col("_hash").bitwiseAND(F.lit(MARKS - 1))
+    word, bit = F.shiftright(place, 6), F.expr("shiftleft(1L, CAST(_hash & 63 AS INT))")
+    marks = again.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = events.withColumn("_hash", hashed).join(F.broadcast(marks), word == F.col("_word"), "left")
+    moved = F.coalesce(F.col("_bits").bitwiseAND(bit), F.lit(0)) != 0
+    rows = [col(c) for c in events.columns]
+    once = marked.where(~moved & col(version_col).isNotNull()).select(*rows)
+    return once.union(latest_versions(marked.where(moved).select(*rows), key, version_col))
+
+
 def merge_delivery(
     curated: DataFrame,
     delivery: DataFrame,

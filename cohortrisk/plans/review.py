@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortrisk.operators.curation import latest_versions, merge_delivery
+from cohortrisk.operators.curation import curate, merge_delivery
 from cohortrisk.operators.quality import unknown_subject_events
 from cohortrisk.operators.roster import checked_roster, clean_roster, set_aside
 from cohortrisk.operators.signals import classify
@@ -40,7 +40,7 @@ def monthly_review(
     """
     latest = events.agg(F.max(load_date(load_col))).first()[0]
     newest = F.lit(latest).cast("date")
-    before = stage_table(latest_versions(events.where(load_date(load_col) < newest)), "events-before")
+    before = stage_table(curate(events.where(load_date(load_col) < newest)), "events-before")
     delivery = events.where(load_date(load_col) == newest)
     now = written(merge_delivery(before, delivery), f"{folder}/curated_events")
 

@@ -104,7 +104,7 @@ def site_reporting_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggest_event_codes(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
     """A preferred term for each uncoded wording; writes the uncoded records with it to ``uncoded_events``."""
-    latest = stage_table(curation.latest_versions(read_adverse_events(spark, data_dir)), "curated_events")
+    latest = stage_table(curation.curate(read_adverse_events(spark, data_dir)), "curated_events")
     worded = coding.with_wording(latest)
     suggestions = stage_table(coding.code_suggestions(worded), "suggestions")
     offered = suggestions.select("wording", "suggested_term", "n_agree")
@@ -114,7 +114,7 @@ def suggest_event_codes(spark: SparkSession, data_dir: str, tables_dir: str | No
 
 def _records_and_roster(spark: SparkSession, data_dir: str, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     subjects = read_subjects(spark, data_dir)
-    latest = written(curation.latest_versions(read_adverse_events(spark, data_dir)), f"{folder}/curated_events")
+    latest = written(curation.curate(read_adverse_events(spark, data_dir)), f"{folder}/curated_events")
     checked = roster.checked_roster(subjects, read_trial_arms(spark, data_dir))
     return latest, subjects, stage_table(roster.clean_roster(checked), "roster")
 

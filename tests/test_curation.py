@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from cohortrisk.operators import curation
-from cohortrisk.operators.curation import latest_versions, merge_delivery
+from cohortrisk.operators.curation import curate, latest_versions, merge_delivery
 
 SCHEMA = "USUBJID string, AESEQ long, AEBODSYS string, AESEV string, LOADTS timestamp"
 T1, T2, T3 = (dt.datetime(2025, m, 1, 6, 0) for m in (1, 2, 3))
@@ -74,6 +74,18 @@ def test_whole_rows_are_shuffled_once(spark):
     assert plan.count("Exchange") == 1 and "Join" not in plan
 
 
+def test_records_that_came_once_stay_in_place(spark, monkeypatch):
+    """Only rows whose key occurs again are dealt out by key; shared bits change nothing."""
+    data = [(f"S{i}", 1, "Skin", "MILD", T1) for i in range(200)] + [("S7", 1, "Gut", "MILD", T2)]
+    found = curate(frame(spark, data))
+    assert rows(found) == set(data) - {data[7]}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Union" in plan and "SortMergeJoin" not in plan
+    monkeypatch.setattr(curation, "MARKS", 64)
+    data += [(None, 1, "Skin", "MILD", T1), (None, 1, "Skin", "MILD", T1), (None, 1, None, "MILD", T1), (None, 2, "Skin", "MILD", T1)]
+    assert rows(curate(frame(spark, data))) == set(data) - {data[7]}
+
+
 def test_merge_leaves_other_records_in_place(spark, monkeypatch):
     """Only records that the delivery holds are dealt out by key; a large delivery merges alike."""
     curated, delivery = latest_versions(frame(spark, FIRST)).localCheckpoint(), frame(spark, SECOND + THIRD)
