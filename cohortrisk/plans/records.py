@@ -80,12 +80,15 @@ def serious_narratives(records: DataFrame, subjects: DataFrame, roster: DataFram
     )
     people = roster.join(facts, F.col("USUBJID") == F.col("_id")).drop("_id")
     since = F.datediff("ASTDT", "_dose")
-    parts = [(since + F.when(since < 0, 0).otherwise(1)).cast("string"), F.coalesce("AEDECOD", "AETERM"), F.col("AESEV"), F.col("AESER"), F.col("AEOUT")]
-    line = F.concat_ws("; ", *[F.coalesce(p, F.lit("?")) for p in parts])
-    own = records.select(F.col("USUBJID").alias("_id"), "AESEQ", "ASTDT", "AEDECOD", "AETERM", "AESEV", "AESER", "AEOUT")
+    day = (since + F.when(since < 0, 0).otherwise(1)).cast("string")
+    # each event travels to its subject as the end of its line
+    parts = [F.coalesce("AEDECOD", "AETERM"), F.col("AESEV"), F.col("AESER"), F.col("AEOUT")]
+    told = F.concat_ws("; ", *[F.coalesce(p, F.lit("?")) for p in parts])
+    own = records.select(F.col("USUBJID").alias("_id"), "AESEQ", "ASTDT", (F.col("AESER") == "Y").alias("_serious"), told.alias("_told"))
+    line = F.concat_ws("; ", F.coalesce(day, F.lit("?")), "_told")
     events = people.select("USUBJID", "_dose").join(own, F.col("USUBJID") == F.col("_id")).groupBy("USUBJID").agg(
         F.count(F.lit(1)).alias("n_events"),
-        F.count(F.when(F.col("AESER") == "Y", F.lit(1))).alias("n_serious"),
+        F.count(F.when(F.col("_serious"), F.lit(1))).alias("n_serious"),
         F.sort_array(F.collect_list(F.struct(F.col("ASTDT").isNull().alias("undated"), "ASTDT", "AESEQ", line.alias("line")))).alias("_lines"),
     )
     zero = F.lit(0).cast("long")
