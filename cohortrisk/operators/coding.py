@@ -31,15 +31,16 @@ def with_wording(records: DataFrame) -> DataFrame:
     return records.join(terms, records["AETERM"] == terms["_term"], "left").drop("_term")
 
 
-def code_suggestions(records: DataFrame) -> DataFrame:
+def code_suggestions(records: DataFrame, number: str | None = None) -> DataFrame:
     """The preferred term that most coded records of each uncoded wording carry.
 
-    ``records`` has ``wording`` and ``AEDECOD``. Output ``wording, n_uncoded,
+    ``records`` has ``wording`` and ``AEDECOD``; a row stands for as many records as
+    the column ``number`` says, or for one. Output ``wording, n_uncoded,
     n_coded, suggested_term, n_agree``: no suggestion where no record was coded or
     several terms are equally frequent.
     """
     require_columns(records, ["wording", "AEDECOD"], "event")
-    counts = records.where("wording <> ''").groupBy("wording", "AEDECOD").agg(F.count(F.lit(1)).alias("_n"))
+    counts = records.where("wording <> ''").groupBy("wording", "AEDECOD").agg(F.sum(number or F.lit(1)).alias("_n"))
     coded = F.when(F.col("AEDECOD") != "", F.col("_n"))
     ranked = counts.withColumn("_coded", coded).withColumn("_most", F.max("_coded").over(Window.partitionBy("wording")))
     first = F.col("_coded") == F.col("_most")

@@ -105,10 +105,12 @@ def site_reporting_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_event_codes(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
     """A preferred term for each uncoded wording; writes the uncoded records with it to ``uncoded_events``."""
     latest = stage_table(curation.curate(read_adverse_events(spark, data_dir)), "curated_events")
-    worded = coding.with_wording(latest)
-    suggestions = stage_table(coding.code_suggestions(worded), "suggestions")
+    # equal terms and codes are counted first, so that records don't move to their wording
+    counts = latest.groupBy("AETERM", "AEDECOD").agg(F.count(F.lit(1)).alias("records"))
+    suggestions = stage_table(coding.code_suggestions(coding.with_wording(counts), "records"), "suggestions")
     offered = suggestions.select("wording", "suggested_term", "n_agree")
-    write_table(worded.where("AEDECOD is null").join(offered, "wording", "left"), f"{tables_folder(spark, tables_dir)}/uncoded_events")
+    uncoded = coding.with_wording(latest.where("AEDECOD is null"))
+    write_table(uncoded.join(offered, "wording", "left"), f"{tables_folder(spark, tables_dir)}/uncoded_events")
     return suggestions
 
 

@@ -173,6 +173,8 @@ def test_wordings_and_ties(spark):
     rows = [("a", None), ("a", "X"), ("a", "Y"), ("b", None), ("b", "X"), ("b", "X"), ("b", "Y"), ("b", ""), ("c", None), ("d", "X"), ("", None)]
     found = code_suggestions(spark.createDataFrame(rows, "wording string, AEDECOD string")).collect()
     assert sorted(map(tuple, found)) == [("a", 1, 2, None, 0), ("b", 1, 3, "X", 2), ("c", 1, 0, None, 0)]
+    counted = spark.createDataFrame([("b", None, 4), ("b", "X", 2), ("b", "Y", 3)], "wording string, AEDECOD string, records long")
+    assert [tuple(r) for r in code_suggestions(counted, "records").collect()] == [("b", 4, 5, "Y", 3)]
 
 
 def doses(study: Study) -> dict:
