@@ -110,7 +110,7 @@ def write_signal_events(compared: DataFrame, events: DataFrame, runs: Sequence[S
     signals = classify(compared).where(F.col("diffexp") != F.lit("NO"))
     for run in runs:
         strata = signals.where(F.col("run") == F.lit(run.name)).select("strata")
-        write_table(event_listing(events, strata, run.strata_col), f"{folder}/{quote(run.name, safe='')}")
+        write_table(event_listing(events, strata, run.strata_col), f"{folder}/{quote(run.name, safe='')}", compression="zstd")
 
 
 def run_saved(subjects: DataFrame, events: DataFrame, runs: Sequence[SavedComparison], folder: str) -> DataFrame:

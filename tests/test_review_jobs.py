@@ -14,7 +14,7 @@ from cohortrisk.operators.signals import adjust_pvalues
 from cohortrisk.plans import jobs, review_jobs
 from cohortrisk.plans.compare import compare_arms
 from cohortrisk.plans.pooled import compare_pooled
-from cohortrisk.plans.saved import SavedComparison, compare_saved, load_settings
+from cohortrisk.plans.saved import SavedComparison, compare_saved, load_settings, write_signal_events
 from plain_study import Study, affected, arms_of, classed, clean_roster, first_events, latest_records, p_value, periods, ratio_test, two_by_two
 from rowmatch import diff_rows
 from study_fixture import frames
@@ -280,3 +280,11 @@ def test_load_times_are_as_stored_in_every_session_zone(spark, sf0001):
             assert {r["LOADTS"] for r in listing.collect()} == stored
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_signal_events_are_written_compactly(spark, tmp_path):
+    events = spark.createDataFrame([("S1", "Skin"), ("S2", "Gut"), ("S2", "Gut")], "USUBJID string, AEBODSYS string")
+    compared = spark.createDataFrame([("a", "Gut", 2.0, 0.01, "Risk Ratio"), ("a", "Skin", 2.0, 0.5, "Risk Ratio")], "run string, strata string, estimate double, pvalue double, stat string")
+    write_signal_events(compared, events, [SavedComparison("a")], str(tmp_path))
+    assert sorted(map(tuple, spark.read.parquet(f"{tmp_path}/a").collect())) == [("S2", "Gut")] * 2
+    assert list(tmp_path.glob("a/*.zstd.parquet"))
