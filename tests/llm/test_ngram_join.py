@@ -1,12 +1,14 @@
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from cohortrisk.llm import ngram_join
-from cohortrisk.llm.ngram_join import drop_similar_texts, from_planes, similar_texts
+from cohortrisk.llm.ngram_join import drop_similar_texts, from_planes, planes, similar_texts
 
 SCHEMA = "doc_id long, text string, size int, gram string"
 
@@ -94,6 +96,24 @@ def test_ngrams_are_dealt_out_in_parts_of_bounded_size(monkeypatch):
     assert max(len(part) for part in docs) < 40
 
 
+def test_counting_takes_little_more_memory_than_the_slice():
+    numbers = np.random.default_rng(3)
+    lists = [np.unique(numbers.integers(0, 700_000, 100_000)) for _ in range(20)]
+    rows = [ngram_join._slice([(4, planes(np.full(len(grams), doc)), planes(grams), b"")]) for doc, grams in enumerate(lists)]
+    tracemalloc.start()
+    sizes = [len(batch) for batch in ngram_join._count(iter(rows))]
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 2 * 16 * sum(map(len, lists))  # an n-gram and its text take 16 bytes
+
+    found = Counter()
+    for batch in ngram_join._count(iter(rows)):
+        found.update(zip(batch["gram"].to_pylist(), batch["texts"].to_pylist(), strict=True))
+    often = Counter(np.concatenate(lists).tolist())
+    assert found == {(gram, n): n for gram, n in often.items() if n > 1}
+    assert sum(sizes) == sum(found.values())
+
+
 def test_groups_with_common_ngrams_equal_those_of_all_pairs(spark):
     r = random.Random(9)
     shared = [f"w{i}" for i in range(25)]
